@@ -25,7 +25,7 @@ def _get(v: Column, path: str, type_name: str) -> Column:
 
 
 def _is_string(v: Column, path: str) -> Column:
-    return F.coalesce(F.schema_of_variant(F.variant_get(v, path)) == "STRING", F.lit(False))
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING", F.lit(False))
 
 
 def tag_changes(raw: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import logs as L
 from clickledger.operators import visitors as V
+from clickledger.operators import keywords as K
 from clickledger.operators import traffic as TR
 from clickledger.operators.ordered import chunk_bounds, default_chunk_count
-from clickledger.sources.tables import read_topic
+from clickledger.sources.tables import read_topic, read_words
 
 APP_LOG = "app_log"
 
@@ -180,3 +181,28 @@ def page_view_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.page_visitor_summary(views, size_ms=10_000)
 
 
+
+
+def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search texts typed by users, with their event time cut to seconds."""
+    return K.search_queries(pages(spark, data_dir))
+
+
+def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each search text: Han runs and other letter/digit runs, lower-cased."""
+    return K.extract_keywords(K.search_queries(pages(spark, data_dir)))
+
+
+def search_keywords_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each search text, with Han runs cut by longest match against the word list."""
+    return K.extract_keywords_vocab(K.search_queries(pages(spark, data_dir)), read_words(spark, data_dir))
+
+
+def keyword_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each search word per 10-second window, with source 'search'."""
+    return TR.keyword_summary(search_keywords(spark, data_dir), size_ms=10_000)
+
+
+def approx_keyword_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent search words over the whole log (share at least 0.1%), with counts."""
+    return K.frequent_words(search_keywords(spark, data_dir), support=0.001, error=0.0005)
