@@ -35,7 +35,7 @@ upserts AS (SELECT * FROM changes WHERE type IN ('insert', 'update', 'bootstrap-
 routed AS (
   SELECT u.seq, r.sink_table, u.data[r.key_column] AS row_key,
     map_from_entries(list_filter(map_entries(u.data),
-      e -> e.key = r.key_column OR list_contains(string_split(r.sink_columns, ','), e.key))) AS data
+      lambda e: e.key = r.key_column OR list_contains(string_split(r.sink_columns, ','), e.key))) AS data
   FROM upserts u JOIN rules r ON u.table_name = r.source_table
 ),
 cells AS (
@@ -59,7 +59,7 @@ CURRENT_RULES_SQL = _rules("SELECT * FROM rules")
 DIMENSION_TABLE_SPECS_SQL = _rules("""
 SELECT sink_table, key_column,
   list_concat([key_column], COALESCE(list_filter(string_split(sink_columns, ','),
-    x -> x <> '' AND x <> key_column), [])) AS columns,
+    lambda x: x <> '' AND x <> key_column), [])) AS columns,
   sink_extend
 FROM rules
 """)

@@ -276,7 +276,8 @@ firsts AS (SELECT *, CAST(floor(ts / 10000) AS BIGINT) * 10000 AS w FROM prev
            WHERE prev_day IS NULL OR prev_day <> day)
 SELECT {local_label('w')} AS stt, {local_label('w + 10000')} AS edt,
   CAST(count(*) FILTER (WHERE page_id = 'home') AS BIGINT) AS home_uv_ct,
-  CAST(count(*) FILTER (WHERE page_id = 'good_detail') AS BIGINT) AS good_detail_uv_ct
+  CAST(count(*) FILTER (WHERE page_id = 'good_detail') AS BIGINT) AS good_detail_uv_ct,
+  CAST(epoch_ms(now()) AS BIGINT) AS ts
 FROM firsts GROUP BY w
 """)
 
@@ -284,3 +285,29 @@ SEARCH_QUERIES_SQL = _with("""
 SELECT seq, item AS full_word, make_timestamptz(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS row_time
 FROM pages WHERE item IS NOT NULL AND last_page_id = 'search' AND item_type = 'keyword'
 """)
+
+# Han runs, or runs of letters/digits that are not Han (RE2 syntax for DuckDB).
+WORD_PATTERN_RE2 = r"\p{Han}+|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+"
+
+_SEARCH_WORDS = rf"""
+, queries AS (
+  SELECT seq, item AS full_word, make_timestamptz(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS row_time
+  FROM pages WHERE item IS NOT NULL AND last_page_id = 'search' AND item_type = 'keyword'
+),
+split AS (
+  SELECT seq, row_time, list_transform(regexp_extract_all(full_word, '{WORD_PATTERN_RE2}'), lambda w: lower(w)) AS ws
+  FROM queries
+),
+words AS (
+  SELECT seq, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS idx, unnest(ws) AS word, row_time FROM split
+)
+"""
+
+SEARCH_KEYWORDS_SQL = _with(_SEARCH_WORDS + "SELECT seq, idx, word, row_time FROM words")
+
+KEYWORD_WINDOW_JOB_SQL = _with(_SEARCH_WORDS + f"""
+, w AS (SELECT *, CAST(floor(epoch_ms(row_time) / 10000) AS BIGINT) * 10000 AS ws FROM words)
+SELECT {local_label('ws')} AS stt, {local_label('ws + 10000')} AS edt, 'search' AS source, word AS keyword,
+  count(*) AS keyword_count, CAST(epoch_ms(now()) AS BIGINT) AS ts
+FROM w GROUP BY ws, word
+""")
