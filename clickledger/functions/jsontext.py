@@ -17,16 +17,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_single_json(c: Column | str) -> Column:
+def is_single_json(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON value (of any kind), with
-    nothing but white space after it.  Never null."""
+    nothing but white space after it.  Never null.
+
+    ``parsed`` may pass an already computed ``try_parse_json`` of the text.
+    """
     text = _col(c)
-    parsed = F.try_parse_json(text).isNotNull()
+    ok = (F.try_parse_json(text) if parsed is None else parsed).isNotNull()
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(parsed & wrapped.eqNullSafe(F.lit(2)), F.lit(False))
+    return F.coalesce(ok & wrapped.eqNullSafe(F.lit(2)), F.lit(False))
 
 
-def is_json_object(c: Column | str) -> Column:
+def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object.  Never null."""
     text = _col(c)
-    return is_single_json(text) & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    return is_single_json(text, parsed) & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))

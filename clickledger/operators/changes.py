@@ -35,9 +35,9 @@ def tag_changes(raw: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("value"))
     tagged = raw.select("seq", "value", v.alias("_v"))
-    valid = is_json_object(F.col("value")) & _is_string(F.col("_v"), "$.table") & _is_string(F.col("_v"), "$.type")
-    return tagged.select(
-        "seq", "value", F.coalesce(valid, F.lit(False)).alias("_valid"),
+    valid = is_json_object(F.col("value"), F.col("_v")) & _is_string(F.col("_v"), "$.table") & _is_string(F.col("_v"), "$.type")
+    record = F.struct(
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
         _get(F.col("_v"), "$.database", "string").alias("database"),
         _get(F.col("_v"), "$.table", "string").alias("table_name"),
         _get(F.col("_v"), "$.type", "string").alias("type"),
@@ -45,6 +45,9 @@ def tag_changes(raw: DataFrame) -> DataFrame:
         _get(F.col("_v"), "$.old", "map<string,string>").alias("old"),
         _get(F.col("_v"), "$.ts", "string").alias("ts"),
         _get(F.col("_v"), "$.xid", "string").alias("xid"))
+    # A one-element inline keeps filters on these fields from being pushed
+    # below the parse, which would repeat it for every field read.
+    return tagged.select("seq", "value", F.inline(F.array(record)))
 
 
 def parse_changes(raw: DataFrame) -> DataFrame:

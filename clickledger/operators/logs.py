@@ -53,11 +53,19 @@ def _valid_log(log: Column, value: Column) -> Column:
 
 
 def tag_logs(raw: DataFrame) -> DataFrame:
-    """``seq, value`` messages with ``_valid`` and the parsed fields (null when invalid)."""
+    """``seq, value`` messages with ``_valid`` and the parsed fields (null when invalid).
+
+    The parsed record is unnested with a one-element ``inline``.  A later
+    filter on ``_valid`` cannot be pushed below a generator, so each message
+    is parsed exactly once; pushed below a plain projection, the filter would
+    repeat the JSON parsing for every field it reads.
+    """
     parsed = raw.select("seq", "value", F.from_json("value", LOG_SCHEMA).alias("_log"))
-    parsed = parsed.withColumn("_valid", _valid_log(F.col("_log"), F.col("value")))
-    return parsed.select("seq", "value", "_valid",
-                         *[F.when(F.col("_valid"), F.col(f"_log.{c}")).alias(c) for c in LOG_COLUMNS[1:]])
+    valid = _valid_log(F.col("_log"), F.col("value"))
+    record = F.struct(valid.alias("_valid"), *[F.col(f"_log.{c}").alias(c) for c in LOG_COLUMNS[1:]])
+    unnested = parsed.select("seq", "value", F.inline(F.array(record)))
+    return unnested.select("seq", "value", "_valid",
+                           *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in LOG_COLUMNS[1:]])
 
 
 def parse_logs(raw: DataFrame) -> DataFrame:

@@ -30,9 +30,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the cluster has cores.
+
+    A topic file written as one Parquet row group is scanned by one task, and
+    all parsing before the first shuffle would run on one core.  Large inputs
+    already have many splits and pass through unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Messages of a topic table as ``seq, value``."""
-    return read_table(spark, data_dir, name).select("seq", "value")
+    """Messages of a topic table as ``seq, value``, spread over the cores."""
+    return spread(read_table(spark, data_dir, name).select("seq", "value"))
 
 
 def read_dictionary(spark: SparkSession, data_dir: str, name: str = "base_dic") -> DataFrame:
