@@ -93,3 +93,6 @@ SELECT v.sink_table, v.row_key, v.seq AS version_seq,
   lead(v.seq) OVER (PARTITION BY v.sink_table, v.row_key ORDER BY v.seq) AS next_seq, m.row_values
 FROM versions v LEFT JOIN merged m ON m.sink_table = v.sink_table AND m.row_key = v.row_key AND m.version_seq = v.seq
 """)
+
+# The stream's final store content equals the batch merge.
+DIMENSION_STREAM_UPSERT_SQL = DIMENSION_JOB_SQL

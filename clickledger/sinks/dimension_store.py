@@ -1,0 +1,125 @@
+"""A file-based store for the rule-driven dimension tables.
+
+Layout under ``root`` (any Hadoop-compatible path):
+
+* ``cells/``  the source of truth: one row per table, key and column with the
+  value and the ``seq`` of the change that set it, partitioned by
+  ``sink_table`` and a hash ``bucket`` of the key;
+* ``tables/<sink_table>/``  each dimension table as a wide Parquet table, key
+  first, every column a string;
+* ``_batches/<id>``  markers of applied batches.
+
+A batch merges its cells into the touched partitions only (dynamic partition
+overwrite).  The merge keeps, per cell, the value with the largest ``seq``;
+it is idempotent and order-free, so a replayed or restarted batch leaves the
+store unchanged even if an earlier attempt stopped half way.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickledger.operators.dimensions import dimension_cells, merge_cells
+from clickledger.session import checkpoint_dir
+
+CELL_COLUMNS = ["row_key", "column_name", "value", "seq", "sink_table", "bucket"]
+MAX_TABLES = 10_000
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+class DimensionStore:
+    """Create, merge and publish dimension tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.buckets = buckets
+        self.cells_path = os.path.join(root, "cells")
+
+    def table_path(self, sink_table: str) -> str:
+        return os.path.join(self.root, "tables", sink_table)
+
+    def _marker(self, batch_id: int) -> str:
+        return os.path.join(self.root, "_batches", str(batch_id))
+
+    def ensure_tables(self, specs: DataFrame) -> list[str]:
+        """Create each missing table (key first, all columns strings); never alter or drop.
+
+        ``specs`` is :func:`clickledger.operators.dimensions.table_specs` output;
+        the rule set is small and its size is checked before it is collected.
+        """
+        if specs.limit(MAX_TABLES + 1).count() > MAX_TABLES:
+            raise ValueError(f"more than {MAX_TABLES} dimension tables")
+        created = []
+        for spec in specs.collect():
+            path = self.table_path(spec.sink_table)
+            if path_exists(self.spark, path):
+                continue
+            schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns])
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+            created.append(spec.sink_table)
+        return created
+
+    def cells(self) -> DataFrame:
+        """Current content in long form: ``sink_table, row_key, column_name, value, seq``."""
+        if not path_exists(self.spark, self.cells_path):
+            schema = "sink_table string, row_key string, column_name string, value string, seq bigint"
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.cells_path).select("sink_table", "row_key", "column_name", "value", "seq")
+
+    def applied(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self._marker(batch_id))
+
+    def apply(self, routed: DataFrame, batch_id: int) -> bool:
+        """Merge a batch of routed rows; returns False when the batch was already applied."""
+        if self.applied(batch_id):
+            return False
+        bucket = F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
+        new = dimension_cells(routed).withColumn("bucket", bucket)
+        if path_exists(self.spark, self.cells_path):
+            stored = self.spark.read.parquet(self.cells_path)
+            touched = new.select("sink_table", "bucket").distinct()
+            old = stored.join(touched, ["sink_table", "bucket"], "left_semi")
+            both = old.select(*CELL_COLUMNS).unionByName(new.select(*CELL_COLUMNS))
+        else:
+            both = new.select(*CELL_COLUMNS)
+        merged = merge_cells(both).withColumn("bucket", bucket).select(*CELL_COLUMNS)
+        # Cut the lineage: the write replaces partitions that the merge reads.
+        checkpoint_dir(self.spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sink_table", "bucket").parquet(self.cells_path))
+        fs, marker = _fs(self.spark, self._marker(batch_id))
+        fs.create(marker, True).close()
+        return True
+
+    def publish(self, specs: DataFrame, tables: list[str] | None = None) -> None:
+        """Rewrite the wide tables (all, or the named ones) from the cells."""
+        cells = self.cells()
+        for spec in specs.collect():
+            if tables is not None and spec.sink_table not in tables:
+                continue
+            others = [c for c in spec.columns if c != spec.key_column]
+            rows = cells.where(F.col("sink_table") == spec.sink_table)
+            wide = (rows.groupBy("row_key").pivot("column_name", others).agg(F.first("value"))
+                    if others else rows.select("row_key").distinct())
+            out = wide.select(F.col("row_key").alias(spec.key_column),
+                              *[F.col(c).cast("string").alias(c) for c in others])
+            out.write.mode("overwrite").parquet(self.table_path(spec.sink_table))
+
+    def read_table(self, sink_table: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_path(sink_table))
