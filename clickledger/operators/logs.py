@@ -83,32 +83,50 @@ def collect_filter(raw: DataFrame) -> DataFrame:
     return raw.where(is_single_json(F.col("value"))).select("seq", "value")
 
 
-def device_anchors(logs: DataFrame) -> DataFrame:
-    """Per device, the first message by ``seq`` and the new-visitor anchor it sets.
+def device_firsts(logs: DataFrame) -> DataFrame:
+    """Per device, its first message by ``seq``: ``mid, first_seq, first_ts, first_claim``.
 
-    The anchor is that message's ``ts`` when it claims ``is_new = '1'``, else
-    one day earlier.  A partial aggregate per device, so a busy device costs
-    one row per task before the shuffle.
+    A partial aggregate, so a busy device costs one row per task before the shuffle.
     """
-    first = (logs.groupBy(F.col("common.mid").alias("_mid"))
-             .agg(F.min_by(F.struct("seq", "ts", F.col("common.is_new").alias("claim")), "seq").alias("_first")))
-    anchor = F.when(F.col("_first.claim") == "1", F.col("_first.ts")).otherwise(F.col("_first.ts") - ONE_DAY_MS)
-    return first.select("_mid", F.lit(0).cast("bigint").alias("_salt"),
-                        F.col("_first.seq").alias("_first_seq"), anchor.alias("_anchor"))
+    first = (logs.where(F.col("common.mid").isNotNull())
+             .groupBy(F.col("common.mid").alias("mid"))
+             .agg(F.min_by(F.struct(F.col("seq").alias("first_seq"), F.col("ts").alias("first_ts"),
+                                    F.col("common.is_new").alias("first_claim")), "seq").alias("_f")))
+    return first.select("mid", "_f.first_seq", "_f.first_ts", "_f.first_claim")
 
 
-def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS) -> DataFrame:
+def combine_firsts(firsts: DataFrame) -> DataFrame:
+    """Merge several first-message rows per device into one (the smallest ``seq`` wins).
+
+    Idempotent and order-free, so device state can be merged batch by batch.
+    """
+    return (firsts.groupBy("mid")
+            .agg(F.min_by(F.struct("first_seq", "first_ts", "first_claim"), "first_seq").alias("_f"))
+            .select("mid", "_f.first_seq", "_f.first_ts", "_f.first_claim"))
+
+
+def _anchors(firsts: DataFrame) -> DataFrame:
+    anchor = F.when(F.col("first_claim") == "1", F.col("first_ts")).otherwise(F.col("first_ts") - ONE_DAY_MS)
+    return firsts.select(F.col("mid").alias("_mid"), F.lit(0).cast("bigint").alias("_salt"),
+                         F.col("first_seq").alias("_first_seq"), anchor.alias("_anchor"))
+
+
+def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS,
+                  firsts: DataFrame | None = None) -> DataFrame:
     """Add ``is_new`` (repaired) next to the claimed ``common.is_new``.
 
-    Per device, in ``seq`` order, the first message fixes an anchor (see
-    :func:`device_anchors`).  A later message claiming ``'1'`` becomes ``'0'``
-    when its time differs from the anchor: to the millisecond with
-    ``grain="ms"``, or by UTC+8 calendar date with ``grain="day"``.  Other
-    values, including null and blank, pass unchanged; no row is dropped.
+    Per device, in ``seq`` order, the first message fixes an anchor: its
+    ``ts`` when it claims ``is_new = '1'``, else one day earlier.  A later
+    message claiming ``'1'`` becomes ``'0'`` when its time differs from the
+    anchor: to the millisecond with ``grain="ms"``, or by UTC+8 calendar date
+    with ``grain="day"``.  Other values, including null and blank, pass
+    unchanged; no row is dropped.  ``firsts`` may supply the devices' first
+    messages (from state kept across micro-batches); by default they come
+    from ``logs`` itself.
     """
     if grain not in ("ms", "day"):
         raise ValueError("grain must be 'ms' or 'day'")
-    anchors = device_anchors(logs.where(F.col("common.mid").isNotNull()))
+    anchors = _anchors(device_firsts(logs) if firsts is None else firsts)
     # Rows without a device (quarantined messages passed through) get a
     # unique salt, so they spread over tasks instead of sharing the null key.
     joined = (logs.withColumn("_mid", F.col("common.mid"))
@@ -181,9 +199,13 @@ PAGE_LOG_COLUMNS = ["seq", "mid", "uid", "vc", "ch", "ar", "ba", "md", "os", "is
 
 
 def page_logs(logs: DataFrame) -> DataFrame:
-    """Every non-start record as a flat page row, without error, displays and actions."""
+    """Every non-start record as a flat page row, without error, displays and actions.
+
+    ``is_new`` is the repaired flag when present, else the claimed one.
+    """
+    flag = F.col("is_new") if "is_new" in logs.columns else F.col("common.is_new").alias("is_new")
     return _non_start(logs).select(
-        "seq", *_ctx("mid", "uid", "vc", "ch", "ar", "ba", "md", "os"), "is_new",
+        "seq", *_ctx("mid", "uid", "vc", "ch", "ar", "ba", "md", "os"), flag,
         *[F.col(f"page.{f}").alias(f) for f in ("page_id", "last_page_id", "item", "item_type", "during_time")],
         "ts")
 

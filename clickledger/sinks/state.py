@@ -1,0 +1,61 @@
+"""Keyed state tables kept as Parquet between micro-batches.
+
+A state table holds one row per key, partitioned by a hash bucket of the key.
+Merging a batch rewrites only the buckets the batch touches (dynamic
+partition overwrite).  The combine function must be idempotent and
+order-free (for example "keep the row with the smallest seq"), so re-running
+a batch after a failure leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickledger.session import checkpoint_dir
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+class KeyedStateTable:
+    """One row per key under ``path``, merged batch by batch."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int").alias("_bucket")
+
+    def read(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path).drop("_bucket")
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``rows`` into the table and return the merged rows of the touched buckets.
+
+        ``combine`` turns the union of stored and new rows into one row per key.
+        """
+        new = rows.select("*", self._bucket())
+        if path_exists(self.spark, self.path):
+            stored = self.spark.read.parquet(self.path)
+            touched = new.select("_bucket").distinct()
+            both = stored.join(touched, "_bucket", "left_semi").unionByName(new)
+        else:
+            both = new
+        merged = combine(both.drop("_bucket")).select("*", self._bucket())
+        # Cut the lineage: the write replaces buckets that the merge reads.
+        checkpoint_dir(self.spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.path))
+        return merged.drop("_bucket")

@@ -87,3 +87,59 @@ def test_route_and_changelog_round_trip(spark):
     back = spark.read.parquet(os.path.join(out, "changelog"))
     last = {r.key: r.value for r in back.orderBy("seq").collect()}
     assert last == {'{"id":"7"}': '{"id":"7","v":"b"}', '{"id":"8"}': '{"id":"8","v":null}'}
+
+
+def _feed_in_parts(spark, source, parts, folder):
+    raw = spark.read.parquet(source)
+    cuts = raw.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *cuts, None]
+    paths = []
+    for i in range(parts):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (F.col("seq") > bounds[i])
+        if bounds[i + 1] is not None:
+            cond = cond & (F.col("seq") <= bounds[i + 1])
+        path = os.path.join(folder, f"part{i}")
+        paths.append((path, raw.where(cond)))
+    return paths
+
+
+def test_log_split_stream_restart_equals_batch(spark, sample_dir):
+    from clickledger.plans import logs as plans_logs
+    from clickledger.streaming.logs import read_routes, start_log_split
+    work = tempfile.mkdtemp(prefix="logstream-")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    parts = _feed_in_parts(spark, os.path.join(sample_dir, "app_log.parquet"), 3, feed)
+
+    def run():
+        stream = (spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(feed).select("seq", "value"))
+        start_log_split(spark, stream, out, os.path.join(work, "state"), os.path.join(work, "ckpt"),
+                        available_now=True).awaitTermination()
+
+    for path, part in parts[:2]:
+        part.write.parquet(path)
+    run()
+    parts[2][1].write.parquet(parts[2][0])
+    run()   # restart: only the third file is new
+    run()
+    got = oracle.spark_rows(read_routes(spark, out).drop("batch"))
+    want = oracle.spark_rows(plans_logs.log_split_job(spark, sample_dir))
+    assert got == want
+
+
+def test_keyword_window_stream_matches_batch_windows(spark, sample_dir):
+    from clickledger.plans import logs as plans_logs
+    from clickledger.streaming.logs import keyword_window_stream
+    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "app_log.parquet")
+              .parquet(sample_dir).select("seq", "value"))
+    q = (keyword_window_stream(stream).writeStream.format("memory").queryName("kw_stream")
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("kw_stream").drop("ts")
+    batch = plans_logs.keyword_window_job(spark, sample_dir).drop("ts")
+    # Windows still open at the end of the input stay in state; compare the emitted ones.
+    emitted = {r.stt for r in got.select("stt").distinct().collect()}
+    assert emitted
+    assert oracle.spark_rows(got) == oracle.spark_rows(batch.where(F.col("stt").isin(list(emitted))))
