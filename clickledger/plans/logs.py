@@ -13,8 +13,9 @@ from clickledger.operators import logs as L
 from clickledger.operators import visitors as V
 from clickledger.operators import keywords as K
 from clickledger.operators import traffic as TR
-from clickledger.operators.ordered import chunk_bounds, default_chunk_count
-from clickledger.sources.tables import read_topic, read_words
+from clickledger.operators.ordered import default_chunk_count
+from clickledger.session import materialize
+from clickledger.sources.tables import read_topic, read_words, table_path
 
 APP_LOG = "app_log"
 
@@ -23,15 +24,39 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, APP_LOG)
 
 
-def seq_bounds(spark: SparkSession, data_dir: str) -> list[float]:
-    """Chunk boundaries of the arrival order, from the ``seq`` column alone.
+# Rows sampled per chunk when choosing chunk boundaries.
+SAMPLE_ROWS_PER_CHUNK = 2_000
+
+
+def order_bounds(spark: SparkSession, data_dir: str) -> dict[str, list[float]]:
+    """Chunk boundaries for ``seq``-ordered and ``ts``-ordered scans of the log.
 
-    Reading one numeric column is far cheaper than parsing the messages, and
-    every log-derived table keeps ``seq``, so these boundaries serve all
-    ``seq``-ordered scans.
+    Taken in one pass over a sample of the raw messages, parsing only ``ts``:
+    boundaries only balance the chunks, they never change a result.  Only the
+    boundary lists reach the driver.
     """
-    raw = raw_logs(spark, data_dir)
-    return chunk_bounds(raw.select("seq"), "seq", default_chunk_count(raw))
+    raw = spark.read.parquet(table_path(data_dir, APP_LOG)).select("seq", "value")
+    n_chunks = default_chunk_count(raw)
+    total = raw.count()
+    fraction = min(1.0, SAMPLE_ROWS_PER_CHUNK * n_chunks / max(total, 1))
+    sample = (raw.sample(fraction=fraction, seed=17)
+              .select(F.col("seq").cast("double").alias("seq"),
+                      F.from_json("value", "ts bigint")["ts"].cast("double").alias("ts")))
+    probs = [i / n_chunks for i in range(1, n_chunks)]
+    if not probs:
+        return {"seq": [], "ts": []}
+    seq_q, ts_q = sample.approxQuantile(["seq", "ts"], probs, 1.0 / (4 * n_chunks))
+    return {"seq": sorted(set(seq_q)), "ts": sorted(set(ts_q))}
+
+
+def seq_bounds(spark: SparkSession, data_dir: str) -> list[float]:
+    """Chunk boundaries of the arrival order (see :func:`order_bounds`)."""
+    return order_bounds(spark, data_dir)["seq"]
+
+
+def ts_bounds(spark: SparkSession, data_dir: str) -> list[float]:
+    """Chunk boundaries of event time (see :func:`order_bounds`)."""
+    return order_bounds(spark, data_dir)["ts"]
 
 
 def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +160,7 @@ def unique_visits_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounce_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session entries not followed within 10 seconds by another page of the session."""
-    return V.bounces(pages(spark, data_dir), within_ms=10_000)
+    return V.bounces(pages(spark, data_dir), within_ms=10_000, bounds=ts_bounds(spark, data_dir))
 
 
 def first_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +175,21 @@ def late_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split by 30 minutes of inactivity per device."""
-    return V.inactivity_sessions(pages(spark, data_dir), gap_ms=1_800_000)
+    return V.inactivity_sessions(pages(spark, data_dir), gap_ms=1_800_000, bounds=ts_bounds(spark, data_dir))
+
+
+def shared_pages(spark: SparkSession, data_dir: str, grain: str = "ms") -> DataFrame:
+    """Page records computed once and kept in the checkpoint folder, for jobs
+    that read them several times."""
+    return materialize(pages(spark, data_dir, grain))
 
 
 def traffic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, unique visits and bounces as five measures each."""
-    p = pages(spark, data_dir)
-    visits = V.unique_visits(V.session_entries(p), bounds=seq_bounds(spark, data_dir))
-    return TR.traffic_measures(p, visits, V.bounces(p, within_ms=10_000))
+    p = shared_pages(spark, data_dir)
+    bounds = order_bounds(spark, data_dir)
+    visits = V.unique_visits(V.session_entries(p), bounds=bounds["seq"])
+    return TR.traffic_measures(p, visits, V.bounces(p, within_ms=10_000, bounds=bounds["ts"]))
 
 
 def traffic_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +201,9 @@ def traffic_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_summary_day_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic summary with day-grain repair and visits, hourly windows and a
     30-minute bounce timeout."""
-    p = pages(spark, data_dir, grain="day")
+    p = shared_pages(spark, data_dir, grain="day")
     visits = V.unique_visits_by_day(V.session_entries(p)).drop("day")
-    measures = TR.traffic_measures(p, visits, V.bounces(p, within_ms=1_800_000))
+    measures = TR.traffic_measures(p, visits, V.bounces(p, within_ms=1_800_000, bounds=ts_bounds(spark, data_dir)))
     return TR.traffic_summary(measures, size_ms=3_600_000)
 
 

@@ -63,3 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_subdir(spark: SparkSession, name: str) -> str:
     """A named folder under the checkpoint folder for a job's own tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a job reads the same intermediate result several times (the
+    page records feed visits, bounces and page measures): the result is
+    computed once, the lineage is cut, and a lost executor re-reads files
+    instead of recomputing the parse.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
