@@ -101,7 +101,7 @@ def _feed_in_parts(spark, source, parts, folder):
         if bounds[i + 1] is not None:
             cond = cond & (F.col("seq") <= bounds[i + 1])
         path = os.path.join(folder, f"part{i}")
-        paths.append((path, raw.where(cond)))
+        paths.append((path, raw.where(cond).coalesce(1)))
     return paths
 
 
@@ -143,3 +143,63 @@ def test_keyword_window_stream_matches_batch_windows(spark, sample_dir):
     emitted = {r.stt for r in got.select("stt").distinct().collect()}
     assert emitted
     assert oracle.spark_rows(got) == oracle.spark_rows(batch.where(F.col("stt").isin(list(emitted))))
+
+
+def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
+    """Page records of the sample written as files in arrival order, plus an
+    optional later row of a device of its own that moves the watermark on."""
+    from clickledger.plans import logs as plans_logs
+    pages = plans_logs.page_logs(spark, sample_dir)
+    cuts = pages.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
+    bounds = [None, *cuts, None]
+    written = []
+    for i in range(parts):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (F.col("seq") > bounds[i])
+        if bounds[i + 1] is not None:
+            cond = cond & (F.col("seq") <= bounds[i + 1])
+        path = os.path.join(folder, f"part{i}")
+        # One file per part, so the stream reads the parts in arrival order.
+        pages.where(cond).coalesce(1).write.parquet(path)
+        written.append(path)
+    if sentinel_ts is not None:
+        # A made-up device whose only page view lies past all real rows.
+        row = pages.limit(1).withColumn("mid", F.lit("sentinel-device")).withColumn("ts", F.lit(sentinel_ts)) \
+            .withColumn("seq", F.lit(2 ** 62)).withColumn("last_page_id", F.lit("home"))
+        row.write.parquet(os.path.join(folder, f"part{parts}"))
+    return pages
+
+
+def _run_stream(df, name):
+    q = df.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True).start()
+    q.awaitTermination()
+    return df.sparkSession.table(name)
+
+
+def test_visitor_streams_equal_batch(spark, sample_dir):
+    from clickledger.operators import visitors as V
+    from clickledger.streaming.visitors import first_page_views_stream, unique_visits_stream
+    folder = tempfile.mkdtemp(prefix="pagefeed-")
+    pages = _page_feed(spark, sample_dir, folder, parts=3)
+    stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(folder))
+    visits = _run_stream(unique_visits_stream(V.session_entries(stream)), "uv_stream")
+    assert oracle.spark_rows(visits) == oracle.spark_rows(V.unique_visits(V.session_entries(pages)))
+    views = _run_stream(first_page_views_stream(stream), "fpv_stream")
+    assert oracle.spark_rows(views) == oracle.spark_rows(V.first_page_views(pages))
+
+
+def test_bounce_stream_decides_after_the_deadline(spark, sample_dir):
+    from clickledger.operators import visitors as V
+    from clickledger.streaming.visitors import bounces_stream
+    folder = tempfile.mkdtemp(prefix="bouncefeed-")
+    delay = 30 * 86_400_000
+    from clickledger.plans import logs as plans_logs
+    max_ts = plans_logs.page_logs(spark, sample_dir).agg(F.max("ts")).first()[0]
+    pages = _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=max_ts + delay + 20_000)
+    stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(folder))
+    got = _run_stream(bounces_stream(stream, within_ms=10_000, delay_ms=delay), "bounce_stream")
+    want = V.bounces(pages, within_ms=10_000)
+    assert oracle.spark_rows(got.where(F.col("mid") != "sentinel-device")) == oracle.spark_rows(want)
