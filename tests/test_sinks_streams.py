@@ -203,3 +203,28 @@ def test_bounce_stream_decides_after_the_deadline(spark, sample_dir):
     got = _run_stream(bounces_stream(stream, within_ms=10_000, delay_ms=delay), "bounce_stream")
     want = V.bounces(pages, within_ms=10_000)
     assert oracle.spark_rows(got.where(F.col("mid") != "sentinel-device")) == oracle.spark_rows(want)
+
+
+def test_order_lines_stream_settles_to_batch(spark, sample_dir):
+    import json as _json
+    from clickledger.plans import trade as plans_trade
+    from clickledger.streaming.trade import order_lines_stream
+    folder = tempfile.mkdtemp(prefix="changefeed-")
+    raw = spark.read.parquet(os.path.join(sample_dir, "db_changes.parquet"))
+    cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    raw.where(F.col("seq") <= cut).coalesce(1).write.parquet(os.path.join(folder, "part0"))
+    raw.where(F.col("seq") > cut).coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    # A made-up message of an unrelated table, far later, that moves the watermark past every join window.
+    # It carries the join keys, as rows without them are filtered before the watermark.
+    late = _json.dumps({"database": "shop", "table": "payment_info", "type": "insert", "ts": 4_000_000_000,
+                        "data": {"id": 0, "order_id": 0, "order_detail_id": 0, "source_type": "0",
+                                 "order_status": "0"}})
+    for i in (2, 3):   # the second batch after the jump runs with the moved watermark
+        spark.createDataFrame([(2 ** 62 + i, None, late)], TOPIC_SCHEMA).coalesce(1) \
+            .write.parquet(os.path.join(folder, f"part{i}"))
+    stream = (spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(folder).select("seq", "value"))
+    dic = spark.read.parquet(os.path.join(sample_dir, "base_dic.parquet")).select("dic_code", "dic_name")
+    got = _run_stream(order_lines_stream(stream, dic, delay_s=2 * 86400), "order_lines_stream")
+    want = plans_trade.order_preprocess_job(spark, sample_dir)
+    assert oracle.spark_rows(got, True) == oracle.spark_rows(want, True)
