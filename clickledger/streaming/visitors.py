@@ -50,6 +50,14 @@ def _timeout(ttl_ms):
     return GroupStateTimeout.ProcessingTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout
 
 
+def keep_new_times(rows: pd.DataFrame, prev_ts) -> pd.Series:
+    """Entries (sorted by ``seq``) whose ``ts`` differs from the previous entry's."""
+    prev = rows["ts"].shift(1)
+    if prev_ts is not None and len(prev):
+        prev.iloc[0] = prev_ts
+    return prev.isna() | (rows["ts"] != prev)
+
+
 def unique_visits_stream(entries: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Session entries that do not repeat the previous entry time of their device."""
 
@@ -61,10 +69,7 @@ def unique_visits_stream(entries: DataFrame, ttl_ms: int | None = None) -> DataF
         if rows.empty:
             return
         rows = rows.sort_values("seq", kind="stable")
-        prev = rows["ts"].shift(1)
-        if state.exists:
-            prev.iloc[0] = state.get[0]
-        keep = prev.isna() | (rows["ts"] != prev)
+        keep = keep_new_times(rows, state.get[0] if state.exists else None)
         state.update((int(rows["ts"].iloc[-1]),))
         if ttl_ms:
             state.setTimeoutDuration(ttl_ms)
@@ -108,6 +113,42 @@ _BUFFER_STATE = ("rows array<struct<seq:long, ts:long, entry:boolean, vc:string,
                  "is_new:string>>")
 
 
+def decide_bounces(rows: pd.DataFrame, wm: int, within_ms: int):
+    """Decide the buffered entries whose deadline the watermark has passed.
+
+    ``rows`` is the device's buffer plus new rows.  Returns the bounced
+    entries, the rows to keep buffered, and the next deadline (or None).
+    An entry is due once ``ts + within_ms <= wm``: any row still to come is
+    then at least ``within_ms`` later, so the decision is final.
+    """
+    rows = rows.sort_values(["ts", "seq"], kind="stable").reset_index(drop=True)
+    nxt_ts = rows["ts"].shift(-1)
+    next_is_entry = rows["entry"].shift(-1).fillna(False).astype(bool)
+    due = rows["entry"] & (rows["ts"] + within_ms <= wm)
+    bounce = due & (nxt_ts.isna() | (nxt_ts - rows["ts"] >= within_ms) | next_is_entry)
+    undecided = rows["entry"] & ~due
+    # Rows before the watermark can only follow entries still undecided.
+    keep_from = min(rows.loc[undecided, "ts"].min() if undecided.any() else wm, wm)
+    kept = rows[(rows["ts"] >= keep_from) & ~due]
+    deadline = int(rows.loc[undecided, "ts"].min()) + within_ms if undecided.any() else None
+    return rows.loc[bounce], kept, deadline
+
+
+def _buffer(state_rows) -> pd.DataFrame:
+    return pd.DataFrame([tuple(r) for r in state_rows or []], columns=_BUFFER_FIELDS)
+
+
+def _pack(kept: pd.DataFrame):
+    return [tuple(r) for r in kept[_BUFFER_FIELDS].itertuples(index=False, name=None)]
+
+
+def with_entry_flag(pages: DataFrame, delay_ms: int) -> DataFrame:
+    """Page rows with an event-time watermark and the ``entry`` flag."""
+    return (pages.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", f"{delay_ms} milliseconds")
+            .select("mid", "_et", "seq", "ts", F.col("last_page_id").isNull().alias("entry"),
+                    "vc", "ch", "ar", "is_new"))
+
+
 def bounces_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 0) -> DataFrame:
     """Bounced session entries, decided once event time passes ``ts + within_ms``.
 
@@ -116,38 +157,23 @@ def bounces_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 0)
     """
 
     def step(key, pdfs, state: GroupState):
-        mid = key[0]
-        buffered = [tuple(r) for r in state.get[0]] if state.exists else []
-        old = pd.DataFrame(buffered, columns=_BUFFER_FIELDS)
+        old = _buffer(state.get[0] if state.exists else None)
         new = _batch(pdfs)
         rows = pd.concat([old, new[_BUFFER_FIELDS]], ignore_index=True) if not new.empty else old
         if rows.empty:
             state.remove()
             return
-        rows = rows.sort_values(["ts", "seq"], kind="stable").reset_index(drop=True)
-        wm = state.getCurrentWatermarkMs()
-        nxt_ts = rows["ts"].shift(-1)
-        nxt_entry = rows["entry"].shift(-1)
-        due = rows["entry"] & (rows["ts"] + within_ms <= wm)
-        next_is_entry = nxt_entry.fillna(False).astype(bool)
-        bounce = due & (nxt_ts.isna() | (nxt_ts - rows["ts"] >= within_ms) | next_is_entry)
-        out = rows.loc[bounce, ["seq", "vc", "ch", "ar", "is_new", "ts"]].assign(mid=mid)
-        undecided = rows["entry"] & ~due
-        keep_from = min(rows.loc[undecided, "ts"].min() if undecided.any() else wm, wm)
-        kept = rows[(rows["ts"] >= keep_from) & ~due]
+        out, kept, deadline = decide_bounces(rows, state.getCurrentWatermarkMs(), within_ms)
         if kept.empty:
             state.remove()
         else:
-            state.update(([tuple(r) for r in kept[_BUFFER_FIELDS].itertuples(index=False, name=None)],))
-            if undecided.any():
-                state.setTimeoutTimestamp(int(rows.loc[undecided, "ts"].min()) + within_ms)
-        yield out[VISIT_COLUMNS]
-
-    timed = (pages.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", f"{delay_ms} milliseconds")
-             .select("mid", "_et", "seq", "ts", F.col("last_page_id").isNull().alias("entry"),
-                     "vc", "ch", "ar", "is_new"))
-    return timed.groupBy("mid").applyInPandasWithState(step, VISIT_SCHEMA, _BUFFER_STATE, "append",
-                                                      GroupStateTimeout.EventTimeTimeout)
+            state.update((_pack(kept),))
+            if deadline is not None:
+                state.setTimeoutTimestamp(deadline)
+        yield out.assign(mid=key[0])[VISIT_COLUMNS]
+
+    return with_entry_flag(pages, delay_ms).groupBy("mid").applyInPandasWithState(
+        step, VISIT_SCHEMA, _BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # Functions of this module run inside Python tasks; ship them by value so the

@@ -166,7 +166,8 @@ def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
     if sentinel_ts is not None:
         # A made-up device whose only page view lies past all real rows.
         row = pages.limit(1).withColumn("mid", F.lit("sentinel-device")).withColumn("ts", F.lit(sentinel_ts)) \
-            .withColumn("seq", F.lit(2 ** 62)).withColumn("last_page_id", F.lit("home"))
+            .withColumn("seq", F.lit(2 ** 62)).withColumn("last_page_id", F.lit("home")) \
+            .withColumn("vc", F.lit("sentinel"))
         row.write.parquet(os.path.join(folder, f"part{parts}"))
     return pages
 
@@ -228,3 +229,31 @@ def test_order_lines_stream_settles_to_batch(spark, sample_dir):
     got = _run_stream(order_lines_stream(stream, dic, delay_s=2 * 86400), "order_lines_stream")
     want = plans_trade.order_preprocess_job(spark, sample_dir)
     assert oracle.spark_rows(got, True) == oracle.spark_rows(want, True)
+
+
+def test_traffic_summary_stream_equals_batch(spark, sample_dir):
+    from clickledger.operators import traffic as TR
+    from clickledger.operators import visitors as V
+    from clickledger.plans import logs as plans_logs
+    from clickledger.streaming.traffic import read_traffic_summary, start_traffic_summary
+    work = tempfile.mkdtemp(prefix="trafficstream-")
+    feed = os.path.join(work, "feed")
+    delay = 30 * 86_400_000
+    max_ts = plans_logs.page_logs(spark, sample_dir).agg(F.max("ts")).first()[0]
+    pages = _page_feed(spark, sample_dir, feed, parts=2, sentinel_ts=max_ts + delay + 20_000)
+    # The sentinel's second copy gives the stream a batch that runs with the moved watermark.
+    spark.read.parquet(os.path.join(feed, "part2")).withColumn("seq", F.lit(2 ** 62 + 1)) \
+        .write.parquet(os.path.join(feed, "part3"))
+
+    def run():
+        stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(feed))
+        start_traffic_summary(spark, stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                              delay_ms=delay, available_now=True).awaitTermination()
+
+    run()
+    run()   # a restart with nothing new changes nothing
+    got = read_traffic_summary(spark, os.path.join(work, "out")).where(F.col("vc") != "sentinel")
+    want = TR.traffic_summary(TR.traffic_measures(pages, V.unique_visits(V.session_entries(pages)),
+                                                  V.bounces(pages)))
+    assert oracle.spark_rows(got) == oracle.spark_rows(want)
