@@ -97,6 +97,31 @@ def start_traffic_summary(spark: SparkSession, pages: DataFrame, target: str, ch
     return writer.start()
 
 
+def start_page_view_summary(spark: SparkSession, pages: DataFrame, target: str, checkpoint: str,
+                            size_ms: int = 10_000, available_now: bool = False,
+                            interval: str = "10 seconds") -> StreamingQuery:
+    """First home and product-detail views of the day per window, as a stream.
+
+    The per-device, per-page day lives in the query's state; each batch's
+    window counts land in ``target/batch=<id>`` (overwritten on a re-run).
+    """
+    from clickledger.streaming.visitors import first_page_views_stream
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        TR.page_visitor_partials(batch, size_ms).write.mode("overwrite").parquet(
+            os.path.join(target, f"batch={batch_id}"))
+
+    writer = (first_page_views_stream(pages).writeStream.foreachBatch(each_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def read_page_view_summary(spark: SparkSession, target: str, size_ms: int = 10_000) -> DataFrame:
+    """The page-visitor summary rows: partial counts of all batches added up."""
+    return TR.combine_page_visitor_partials(spark.read.parquet(target).drop("batch"), size_ms)
+
+
 def read_traffic_summary(spark: SparkSession, target: str, size_ms: int = 10_000) -> DataFrame:
     """The summary rows: the partial sums of all batches added up."""
     return TR.combine_traffic_partials(spark.read.parquet(target).drop("batch"), size_ms)

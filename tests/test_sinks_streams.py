@@ -257,3 +257,23 @@ def test_traffic_summary_stream_equals_batch(spark, sample_dir):
     want = TR.traffic_summary(TR.traffic_measures(pages, V.unique_visits(V.session_entries(pages)),
                                                   V.bounces(pages)))
     assert oracle.spark_rows(got) == oracle.spark_rows(want)
+
+
+def test_page_view_summary_stream_equals_batch(spark, sample_dir):
+    from clickledger.plans import logs as plans_logs
+    from clickledger.streaming.traffic import read_page_view_summary, start_page_view_summary
+    work = tempfile.mkdtemp(prefix="pvstream-")
+    feed = os.path.join(work, "feed")
+    pages = _page_feed(spark, sample_dir, feed, parts=3)
+
+    def run():
+        stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(feed))
+        start_page_view_summary(spark, stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                                available_now=True).awaitTermination()
+
+    run()
+    run()
+    got = read_page_view_summary(spark, os.path.join(work, "out")).drop("ts")
+    want = plans_logs.page_view_window_job(spark, sample_dir).drop("ts")
+    assert oracle.spark_rows(got) == oracle.spark_rows(want)
