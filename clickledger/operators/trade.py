@@ -101,8 +101,8 @@ def order_lines_wide(changes: DataFrame, dictionary: DataFrame, promo_key: str =
 
     Lines join headers on ``order_id = id`` when their ``ts`` differ by at most
     ``max_gap_s``.  Activity and coupon inserts are left-joined when their
-    ``order_detail_id`` equals the line's ``promo_key`` column (``order_id`` as
-    the original job does; ``id`` attaches them to the right line), within the
+    ``order_detail_id`` equals the line's ``promo_key`` column (``order_id`` by
+    default, the published behaviour; ``id`` attaches them to the right line), within the
     same bound.  Lines with an unknown source type and headers with an unknown
     status are dropped.  With ``keep_versions`` the message ``seq`` of the
     header, activity and coupon are kept as ``_header_seq``, ``_activity_seq``

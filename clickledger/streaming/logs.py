@@ -10,7 +10,7 @@ produces the same files: no loss and no duplicates.
 
 ``keyword_window_stream`` is the search-keyword summary as a watermarked
 streaming aggregation (append mode: a window is emitted once the watermark
-passes its end; rows later than that are dropped, as in the original job).
+passes its end; rows later than that are dropped).
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ of each other (inner join); activities and coupons are left-joined within
 the same bound.  In append mode a line without a promotion is emitted only
 once the watermark has passed its join window, so every emitted row is
 settled: nothing is retracted later.  Join state older than the window is
-dropped, which bounds the state like the original's 30-minute retention.
+dropped, so the state stays bounded by the 30-minute window.
 """
 
 from __future__ import annotations

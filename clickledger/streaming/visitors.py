@@ -16,8 +16,8 @@ arrive in no particular order.
   ``ts + within_ms``; until then the device's recent rows stay buffered and an
   event-time timer fires for silent devices.
 
-``ttl_ms`` drops a key's state after that long without new rows (the original
-jobs keep visitor state one day from the last write).  It uses processing-time
+``ttl_ms`` drops a key's state after that long without new rows (one day
+from the last write is the usual setting).  It uses processing-time
 timeouts, which only a continuously triggered query can fire; with an
 available-now trigger leave it unset, or the query keeps running timeout-only
 batches.
