@@ -31,13 +31,13 @@ def local_label(ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     secs = F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(1000))
     days = F.floor(secs / F.lit(86400))
     sod = secs - days * F.lit(86400)
-    return F.format_string(
+    return F.when(_col(ms).isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(days.cast("int")).cast("string"),
         (sod / 3600).cast("int"),
         ((sod % 3600) / 60).cast("int"),
         (sod % 60).cast("int"),
-    )
+    ))
 
 
 def epoch_seconds_local_day(seconds: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
