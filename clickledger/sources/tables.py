@@ -30,22 +30,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that arrives in fewer splits than the cluster has cores.
+# Smallest slice of input worth its own task when an input is spread.
+MIN_SPLIT_BYTES = 512 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (one metadata call)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int | None = None, min_split_bytes: int = MIN_SPLIT_BYTES) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than it deserves.
 
     A topic file written as one Parquet row group is scanned by one task, and
-    all parsing before the first shuffle would run on one core.  Large inputs
-    already have many splits and pass through unchanged, without a shuffle.
+    all parsing before the first shuffle would run on one core.  The input is
+    spread over at most one task per ``min_split_bytes`` (and no more tasks
+    than the cluster has cores); tiny inputs and inputs that already have
+    enough splits pass through without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = cores if size_bytes is None else min(cores, max(1, size_bytes // min_split_bytes))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Messages of a topic table as ``seq, value``, spread over the cores."""
-    return spread(read_table(spark, data_dir, name).select("seq", "value"))
+    """Messages of a topic table as ``seq, value``, spread over the cores when large."""
+    path = table_path(data_dir, name)
+    return spread(spark.read.parquet(path).select("seq", "value"), input_bytes(spark, path))
 
 
 def read_dictionary(spark: SparkSession, data_dir: str, name: str = "base_dic") -> DataFrame:
