@@ -112,7 +112,7 @@ def _anchors(firsts: DataFrame) -> DataFrame:
 
 
 def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS,
-                  firsts: DataFrame | None = None) -> DataFrame:
+                  firsts: DataFrame | None = None, day_column: str | None = None) -> DataFrame:
     """Add ``is_new`` (repaired) next to the claimed ``common.is_new``.
 
     Per device, in ``seq`` order, the first message fixes an anchor: its
@@ -122,7 +122,8 @@ def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFF
     with ``grain="day"``.  Other values, including null and blank, pass
     unchanged; no row is dropped.  ``firsts`` may supply the devices' first
     messages (from state kept across micro-batches); by default they come
-    from ``logs`` itself.
+    from ``logs`` itself.  ``day_column`` adds the day-grain repair under that
+    name as well, from the same join.
     """
     if grain not in ("ms", "day"):
         raise ValueError("grain must be 'ms' or 'day'")
@@ -132,14 +133,18 @@ def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFF
     joined = (logs.withColumn("_mid", F.col("common.mid"))
               .withColumn("_salt", F.when(F.col("_mid").isNull(), F.col("seq")).otherwise(F.lit(0).cast("bigint")))
               .join(anchors, on=["_mid", "_salt"], how="left"))
-    if grain == "ms":
-        differs = F.col("ts") != F.col("_anchor")
-    else:
-        differs = local_day(F.col("ts"), offset_ms) != local_day(F.col("_anchor"), offset_ms)
     claim = F.col("common.is_new")
-    repaired = (F.when((claim == "1") & (F.col("seq") != F.col("_first_seq")) & F.coalesce(differs, F.lit(False)),
+    by_ms = F.col("ts") != F.col("_anchor")
+    by_day = local_day(F.col("ts"), offset_ms) != local_day(F.col("_anchor"), offset_ms)
+
+    def repaired(differs):
+        return (F.when((claim == "1") & (F.col("seq") != F.col("_first_seq")) & F.coalesce(differs, F.lit(False)),
                        F.lit("0")).otherwise(claim))
-    return joined.withColumn("is_new", repaired).drop("_mid", "_salt", "_first_seq", "_anchor")
+
+    out = joined.withColumn("is_new", repaired(by_ms if grain == "ms" else by_day))
+    if day_column:
+        out = out.withColumn(day_column, repaired(by_day))
+    return out.drop("_mid", "_salt", "_first_seq", "_anchor")
 
 
 def is_new_repairs(repaired: DataFrame) -> DataFrame:

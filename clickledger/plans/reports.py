@@ -53,11 +53,10 @@ def bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices claiming to be new, and new after the millisecond and day repairs, per day and channel."""
     logs = P.parsed_logs(spark, data_dir)
-    both = L.repair_is_new(logs, "ms").withColumnRenamed("is_new", "_ms")
-    both = L.repair_is_new(both, "day")
+    both = L.repair_is_new(logs, "ms", day_column="_day_flag")
     flags = (both.select(_day(), F.col("common.ch").alias("ch"), F.col("common.mid").alias("mid"),
-                         (F.col("common.is_new") == "1").alias("c"), (F.col("_ms") == "1").alias("m"),
-                         (F.col("is_new") == "1").alias("d"))
+                         (F.col("common.is_new") == "1").alias("c"), (F.col("is_new") == "1").alias("m"),
+                         (F.col("_day_flag") == "1").alias("d"))
              .groupBy("day", "ch", "mid")
              .agg(F.bool_or("c").alias("c"), F.bool_or("m").alias("m"), F.bool_or("d").alias("d")))
     return flags.groupBy("day", "ch").agg(F.count_if("c").cast("bigint").alias("claimed"),
