@@ -21,6 +21,9 @@ from clickledger.operators.trade import (
     HEADER_WIDE_KEYS,
     ORDER_DETAIL_KEYS,
     ORDER_GAP_S,
+    REFUND_GAP_S,
+    REFUND_KEYS,
+    REFUNDING,
     WIDE_COLUMNS,
 )
 
@@ -67,3 +70,33 @@ def order_lines_stream(raw_changes: DataFrame, dictionary: DataFrame, promo_key:
     wide = wide.join(coupons, (F.col(promo_key) == F.col("_cpn_key")) & _within("_ct", "_lt", max_gap_s),
                      "leftOuter")
     return wide.select(*WIDE_COLUMNS)
+
+
+def _watermarked(raw_changes: DataFrame, delay_s: int) -> DataFrame:
+    return (parse_changes(raw_changes)
+            .withColumn("_et", F.timestamp_seconds(F.col("ts").try_cast("bigint")))
+            .withWatermark("_et", f"{delay_s} seconds"))
+
+
+def refunds_stream(raw_changes: DataFrame, dictionary: DataFrame, status: str = REFUNDING,
+                   max_gap_s: int = REFUND_GAP_S, delay_s: int = 0, with_name: bool = False) -> DataFrame:
+    """Refund requests joined to the order's move into refund status, as a stream.
+
+    Refund inserts meet header updates that set ``order_status`` to ``status``
+    (naming the previous status) within ``max_gap_s`` of event time; the join
+    state is dropped once the watermark passes that window.  The refund type
+    must be a dictionary code.
+    """
+    changes = _watermarked(raw_changes, delay_s)
+    refunds = _table(changes, "order_refund_info", ["insert"], REFUND_KEYS, extra=[F.col("_et").alias("_rt")])
+    moved = F.when(F.col("_et").isNotNull(),
+                   (F.col("table_name") == "order_info") & (F.col("type") == "update")
+                   & (F.col("data")["order_status"] == status) & F.col("old")["order_status"].isNotNull()) \
+        .otherwise(F.lit(False))
+    moves = changes.where(moved).select(F.col("data")["id"].alias("_header_id"),
+                                        F.col("data")["province_id"].alias("province_id"),
+                                        F.col("_et").alias("_ht"))
+    joined = refunds.join(moves, (F.col("order_id") == F.col("_header_id")) & _within("_rt", "_ht", max_gap_s),
+                          "inner")
+    named = lookup(joined, dictionary, "refund_type", "refund_type_name", code_name="order_status")
+    return named.select(*REFUND_KEYS, "province_id", "order_status", *(["refund_type_name"] if with_name else []))

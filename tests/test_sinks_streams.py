@@ -277,3 +277,23 @@ def test_page_view_summary_stream_equals_batch(spark, sample_dir):
     got = read_page_view_summary(spark, os.path.join(work, "out")).drop("ts")
     want = plans_logs.page_view_window_job(spark, sample_dir).drop("ts")
     assert oracle.spark_rows(got) == oracle.spark_rows(want)
+
+
+def test_cart_and_refund_streams_equal_batch(spark, sample_dir):
+    from clickledger.operators import changes as C
+    from clickledger.operators import trade as T
+    from clickledger.plans import trade as plans_trade
+    from clickledger.streaming.trade import refunds_stream
+    folder = tempfile.mkdtemp(prefix="refundfeed-")
+    raw = spark.read.parquet(os.path.join(sample_dir, "db_changes.parquet"))
+    raw.coalesce(1).write.parquet(os.path.join(folder, "part0"))
+    dic = spark.read.parquet(os.path.join(sample_dir, "base_dic.parquet")).select("dic_code", "dic_name")
+
+    def stream():
+        return (spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(folder).select("seq", "value"))
+
+    carts = _run_stream(T.cart_additions(C.parse_changes(stream()), dic), "cart_stream")
+    assert oracle.spark_rows(carts) == oracle.spark_rows(plans_trade.cart_add_job(spark, sample_dir))
+    refunds = _run_stream(refunds_stream(stream(), dic, delay_s=86400, with_name=True), "refund_stream")
+    assert oracle.spark_rows(refunds) == oracle.spark_rows(plans_trade.order_refund_with_name(spark, sample_dir))
