@@ -45,13 +45,16 @@ def _within(left: str, right: str, gap_s: int) -> Column:
     return (F.col(left) >= F.col(right) - gap) & (F.col(left) <= F.col(right) + gap)
 
 
+def _watermarked(raw_changes: DataFrame, delay_s: int) -> DataFrame:
+    return (parse_changes(raw_changes)
+            .withColumn("_et", F.timestamp_seconds(F.col("ts").try_cast("bigint")))
+            .withWatermark("_et", f"{delay_s} seconds"))
+
+
 def order_lines_stream(raw_changes: DataFrame, dictionary: DataFrame, promo_key: str = "order_id",
                        max_gap_s: int = ORDER_GAP_S, delay_s: int = 0, database: str = "shop") -> DataFrame:
     """The wide order-line rows of a stream of change messages (``seq, value``)."""
-    changes = (parse_changes(raw_changes)
-               .withColumn("_et", F.timestamp_seconds(F.col("ts").try_cast("bigint")))
-               .withWatermark("_et", f"{delay_s} seconds")
-               .where(F.col("database") == database))
+    changes = _watermarked(raw_changes, delay_s).where(F.col("database") == database)
     lines = _table(changes, "order_detail", ["insert"], ORDER_DETAIL_KEYS, extra=[F.col("_et").alias("_lt")])
     lines = lookup(lines, dictionary, "source_type", "source_type_name")
     headers = _table(changes, "order_info", ["insert", "update"], ["id", *HEADER_WIDE_KEYS],
@@ -72,12 +75,6 @@ def order_lines_stream(raw_changes: DataFrame, dictionary: DataFrame, promo_key:
     return wide.select(*WIDE_COLUMNS)
 
 
-def _watermarked(raw_changes: DataFrame, delay_s: int) -> DataFrame:
-    return (parse_changes(raw_changes)
-            .withColumn("_et", F.timestamp_seconds(F.col("ts").try_cast("bigint")))
-            .withWatermark("_et", f"{delay_s} seconds"))
-
-
 def refunds_stream(raw_changes: DataFrame, dictionary: DataFrame, status: str = REFUNDING,
                    max_gap_s: int = REFUND_GAP_S, delay_s: int = 0, with_name: bool = False) -> DataFrame:
     """Refund requests joined to the order's move into refund status, as a stream.
