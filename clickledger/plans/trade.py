@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.calendar import epoch_seconds_local_day, timestamp_local_day, utc_text_local_day
 from clickledger.operators import changes as C
 from clickledger.operators import trade as T
+from clickledger.session import materialize
 from clickledger.sources.tables import read_dictionary, read_topic
 
 DB_CHANGES = "db_changes"
@@ -69,8 +70,14 @@ def cart_add_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cart_additions(changes(spark, data_dir), dictionary(spark, data_dir))
 
 
+ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+
+
 def _wide(spark, data_dir, promo_key="order_id", keep_versions=False):
-    return T.order_lines_wide(changes(spark, data_dir), dictionary(spark, data_dir), promo_key=promo_key,
+    # The four join sides come from the same feed: parse it once and keep the
+    # order tables' rows in the checkpoint folder instead of parsing per side.
+    orders = materialize(changes(spark, data_dir).where(F.col("table_name").isin(list(ORDER_TABLES))))
+    return T.order_lines_wide(orders, dictionary(spark, data_dir), promo_key=promo_key,
                               keep_versions=keep_versions)
 
 
