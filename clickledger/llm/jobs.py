@@ -6,12 +6,14 @@ returns one row per document or page, without the texts themselves.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import line_dedup, near_dedup, quality_rules, secret_ledger, source_mix, template_decontam
+from clickledger.llm import (html_extract, line_dedup, near_dedup, quality_model, quality_rules, secret_ledger, source_mix,
+                             template_decontam, token_counts, warc_bundles)
 from clickledger.session import checkpoint_dir
 
 
@@ -55,3 +57,36 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question and how much of it they hold."""
     return template_decontam.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = html_extract.extract_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to seekable archives in the checkpoint folder and report what they hold."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
+    folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    index = warc_bundles.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc_bundles.read_archives(index).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores from a classifier trained on the labelled documents outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    weights = quality_model.fit(docs, _table(spark, data_dir, "labels"))
+    scored = quality_model.score(docs.select("doc_id", "text"), weights)
+    return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

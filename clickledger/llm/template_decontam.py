@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.frames import saved, unused
+from clickledger.llm.frames import bind, saved, unused
 
 WINDOW = 8
 MIN_SHARE = 50  # percent of a question's windows that a document must hold
@@ -23,24 +23,31 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hours minut
 _NAME, _NUMBER, _UNIT = "\u0001n", "\u0001d", "\u0001u"
 
 
+def _replace_if(text: Column, present: Column, pattern: str, new: str) -> Column:
+    """``regexp_replace`` for texts where a cheap test says that there is something to replace."""
+    return F.when(present, F.regexp_replace(text, pattern, new)).otherwise(text)
+
+
 def _marked(text: Column) -> Column:
     """Words of the text without punctuation; names (capitalised inside a sentence) start with a mark."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", "\u0001")
-    return F.trim(F.regexp_replace(F.regexp_replace(marked, r"(?<=\d)[.,](?=\d)", ""), r"[^\p{L}\p{M}\p{N}\u0001]+", " "))
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", " \u0001")
+    whole = bind(marked, lambda t: _replace_if(t, t.rlike(r"\d[.,]\d"), r"(?<=\d)[.,](?=\d)", ""))
+    return F.trim(F.regexp_replace(whole, r"[^\p{L}\p{M}\p{N}\u0001]+", " "))
 
 
 def _template(marked: Column) -> Column:
     """The same words in the same places, with placeholders for numbers, names and units."""
-    named = F.regexp_replace(marked, r"\u0001\S+", _NAME)
-    numbered = F.regexp_replace(named, r"(?<!\S)\d+(?!\S)", _NUMBER)
-    return F.regexp_replace(F.lower(numbered), rf"(?<=\u0001d )(?:{'|'.join(UNITS)})(?!\S)", _UNIT)
+    units = rf"(?<=\u0001d )(?:{'|'.join(UNITS)})(?!\S)"
+    named = bind(F.lower(marked), lambda t: _replace_if(t, t.contains("\u0001"), r"\u0001\S+", _NAME))
+    numbered = bind(named, lambda t: _replace_if(t, t.rlike(r"\d"), r"(?<!\S)\d+(?!\S)", _NUMBER))
+    return bind(numbered, lambda t: _replace_if(t, t.contains(_NUMBER), units, _UNIT))
 
 
 def _windows(texts: DataFrame, carried: list[str]) -> DataFrame:
     """One row per window: the carried columns, its place, a hash, and the text's words."""
     marked = texts.select(*carried, _marked(F.col("text")).alias("marked"))
     split = marked.select(*carried, F.split("marked", " ").alias("raw"), F.split(_template(F.col("marked")), " ").alias("template"))
-    at = split.where(F.size("template") >= WINDOW).select(*carried, "raw", "template", F.posexplode("template").alias("at", "word"))
+    at = split.select(*carried, "raw", "template", F.posexplode("template").alias("at", "word"))
     parts = [F.get("template", F.col("at") + k) for k in range(WINDOW)]
     return at.where(F.col("at") <= F.size("template") - WINDOW).select(*carried, "at", "raw", "template", F.xxhash64(*parts).alias("window"))
 
