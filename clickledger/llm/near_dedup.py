@@ -8,10 +8,11 @@ propose candidates; only pairs whose full sets reach the threshold are linked.
 How groups of any size stay cheap without losing links:
 
 1. Documents with equal sets collapse to one representative.
-2. In every band bucket, each member is compared with the bucket's smallest id only.
-   The links found give provisional components.
-3. Members of a bucket that still lie in different components are compared with each
-   other.  In a group of copies almost everything has merged by then, so few pairs remain.
+2. In every band bucket, each member is compared with the bucket's smallest id only.  The
+   links found give provisional components; weaker likeness gives families of variants.
+3. Inside a family, documents outside its main component are compared with all others block
+   by block, so that variants just below the threshold do not multiply into rows of pairs.
+4. Members of a bucket that lie in different families are compared with each other.
 
 A pair at the threshold shares no band with a probability below 1 in 100,000.
 """
@@ -28,6 +29,8 @@ from clickledger.llm.frames import saved, unused
 
 BANDS = 50
 PERMUTATIONS_PER_BAND = 3
+FAMILY_PERCENT = 40  # likeness to a bucket's smallest id that puts a document into its family
+BLOCK_SHINGLES = 25_000  # shingles of a family that are compared at once
 _SET_BYTES = 6  # bytes kept of each shingle hash when full sets are compared
 
 _random = np.random.RandomState(20240613)
@@ -103,26 +106,66 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the size of the intersection and of the union of their full sets."""
 
-    def confirm(batches):
+    def compare(batches):
         for batch in batches:
-            keep = []
-            last, left = None, None
-            for a, mine, other in zip(batch["a"], batch["left"], batch["right"]):
-                if last is None or a != last or len(left) * _SET_BYTES != len(mine):
-                    last, left = a, _unpack(mine)
-                right = _unpack(other)
-                both = np.concatenate([left, right])
+            shared, total = [], []
+            for mine, other in zip(batch["left"], batch["right"]):
+                both = np.concatenate([_unpack(mine), _unpack(other)])
                 both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.loc[keep, ["a", "b"]]
+                shared.append(int((both[1:] == both[:-1]).sum()))
+                total.append(len(both) - shared[-1])
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "shared": shared, "total": total})
 
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(
+        compare, "a long, b long, shared long, total long")
+
+
+def _family_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each family, at least one for every two components that have any.
+
+    ``placed`` has id, n, component and family.  Documents outside the family's largest
+    component meet all of the family, a block of each at a time.
+    """
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("members"), F.sum("n").alias("n"))
+    families = parts.groupBy("family").agg(F.max(F.struct("members", "component", "n")).alias("main"), F.sum("n").alias("all_n"),
+                                           F.count("*").alias("parts")).where("parts > 1")
+    block = lambda total: F.pmod(F.xxhash64("id"), F.ceil(total / BLOCK_SHINGLES)).alias("block")
+    everyone = saved(placed.join(families, "family"), "families")
+    outside = everyone.where(F.col("component") != F.col("main.component"))
+
+    def blocks(rows: DataFrame, total, name: str) -> DataFrame:
+        return (rows.select("id", "family", "component", block(total)).join(sets, "id").groupBy("family", F.col("block").alias(f"{name}_block"))
+                .agg(F.collect_list(F.struct("id", "component", "shingles")).alias(name)))
+
+    outside_n = F.col("all_n") - F.col("main.n")
+    mine = outside.select("family", block(outside_n).alias("mine_block")).distinct()
+    theirs = everyone.select("family", block(F.col("all_n")).alias("theirs_block")).distinct()
+    meetings = (mine.join(theirs, "family").join(blocks(outside, outside_n, "mine"), ["family", "mine_block"])
+                .join(blocks(everyone, F.col("all_n"), "theirs"), ["family", "theirs_block"]).select("mine", "theirs"))
+
+    def meet(batches):
+        for batch in batches:
+            found = []
+            for mine, theirs in zip(batch["mine"], batch["theirs"]):
+                others = [_unpack(t["shingles"]) for t in theirs]
+                sizes = np.array([len(o) for o in others])
+                joined, starts = np.concatenate(others), np.cumsum(sizes) - sizes
+                for m in mine:
+                    own = _unpack(m["shingles"])
+                    own.sort()
+                    hit = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                    shared = np.add.reduceat(hit.astype(np.int64), starts)
+                    linked = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
+                    by_component = {theirs[k]["component"]: theirs[k]["id"] for k in linked}
+                    found += [(m["id"], other) for c, other in by_component.items() if c != m["component"]]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return meetings.mapInPandas(meet, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -175,24 +218,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = saved(nodes.join(shared.drop("last"), "band"), "members")
     sets = saved(_packed_sets(source.join(members.select("id").distinct(), "id"), width), "sets")
 
-    first = saved(members.where("id <> first.id").where(_similar_size("n", "first.n", percent))
-                  .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = saved(_links(first, sets, percent), "links")
-    provisional = connected_components(links)
-
-    placed = (members.select("band", "id", "n").join(provisional, "id", "left")
-              .select("band", "id", "n", F.coalesce("component", "id").alias("component")))
-    counts = placed.groupBy("band", "component").count()
-    main = (counts.groupBy("band").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-            .where("parts > 1").select("band", F.col("most.component").alias("main")))
-    open_members = saved(placed.join(main, "band"), "open")
-    outside = open_members.where("component <> main").select(
-        "band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-    rest = (outside.join(open_members, "band").where("component <> component2").where(_similar_size("n", "n2", percent))
+    first = (members.where("id <> first.id").where(_similar_size("n", "first.n", FAMILY_PERCENT))
+             .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct())
+    compared = saved(_compared(first, sets), "compared")
+    linked = lambda rows, least: rows.where(100 * F.col("shared") >= least * F.col("total")).select("a", "b")
+    links = linked(compared, percent)
+    families = connected_components(linked(compared, min(percent, FAMILY_PERCENT))).withColumnRenamed("component", "family")
+    placed = saved(members.select("id", "n").distinct().join(connected_components(links), "id", "left").join(families, "id", "left")
+                   .select("id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("family", "id").alias("family")), "placed")
+    in_families = _family_links(placed, sets, percent)
+
+    in_bands = members.select("band", "id", "n").join(placed.select("id", "family"), "id")
+    main = (in_bands.groupBy("band", "family").count().groupBy("band")
+            .agg(F.max(F.struct("count", "family")).alias("most"), F.count("*").alias("parts"))
+            .where("parts > 1").select("band", F.col("most.family").alias("main")))
+    mixed = saved(in_bands.join(main, "band"), "mixed")
+    outside = mixed.where("family <> main").select(
+        "band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("family").alias("family2"))
+    rest = (outside.join(mixed, "band").where("family <> family2").where(_similar_size("n", "n2", percent))
             .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    more = _links(rest, sets, percent)
-    found = connected_components(links.union(more))
+            .join(compared, ["a", "b"], "left_anti"))
+    found = connected_components(links.union(in_families).union(linked(_compared(rest, sets), percent)))
 
     by_content = classes.join(found, F.col("node") == F.col("id"), "left").select(
         "content", F.coalesce("component", "node").alias("component"))
