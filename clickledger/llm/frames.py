@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.session import checkpoint_dir
+from clickledger.session import materialize as saved
+
+__all__ = ["BLANKS", "bind", "saved", "unused", "words"]
 
 # Characters that separate words: space and \t \n \v \f \r.
 BLANKS = " \t\n\x0b\f\r"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new table in the shared checkpoint folder and read it back.
-
-    Cuts the lineage, so a lost executor re-reads files instead of recomputing.  The
-    table stays until the owner of the checkpoint folder clears it, because the
-    returned DataFrame is read later.
-    """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it (case ignored)."""
     taken = {c.lower() for c in df.columns}

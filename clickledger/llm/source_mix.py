@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.frames import BLANKS, unused
 
-STRETCH = 50_000  # documents of a source that one task lines up
+STRETCH = 5_000  # documents of a source that one task lines up
 
 
 def word_count(text: Column) -> Column:
