@@ -1,10 +1,11 @@
 """Strict JSON checks as Spark column expressions.
 
-``try_parse_json`` rejects malformed text but accepts trailing characters
-after a complete value.  Wrapping the text as the first element of an array
-followed by a sentinel (``[text,0]``) and counting the elements closes that
-gap: trailing text either breaks the array or changes its length.  Both
-checks run JVM-side inside whole-stage code generation.
+``json_array_length`` stops at the end of the first array, so the text is wrapped twice: as
+``[text]`` and as ``[text,0]``.  Text that closes the array early gives both the same length;
+only a single value that uses up the whole text gives 1 and 2.  That parser tolerates single
+quotes and raw control characters, which the strict ``try_parse_json`` does not; the latter in
+turn refuses objects that repeat a key, which are valid JSON, so texts it refuses are searched
+for what the former tolerates.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ def is_single_json(c: Column | str, parsed: Column | None = None) -> Column:
     ``parsed`` may pass an already computed ``try_parse_json`` of the text.
     """
     text = _col(c)
-    ok = (F.try_parse_json(text) if parsed is None else parsed).isNotNull()
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(ok & wrapped.eqNullSafe(F.lit(2)), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    outside_strings = F.regexp_replace(text, r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"', "")
+    strict = (F.try_parse_json(text) if parsed is None else parsed).isNotNull() | ~outside_strings.rlike("[\"']")
+    return F.coalesce((alone == 1) & (followed == 2) & strict, F.lit(False))
 
 
 def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:

@@ -37,17 +37,44 @@ LOG_SCHEMA = T.StructType([
     T.StructField("ts", _L),
 ])
 
+def _with_text_as(kind: T.DataType, schema: T.DataType) -> T.DataType:
+    """``schema`` with every string value replaced by ``kind``; map keys stay strings."""
+    if isinstance(schema, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_text_as(kind, f.dataType)) for f in schema.fields])
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(_with_text_as(kind, schema.elementType))
+    if isinstance(schema, T.MapType):
+        return T.MapType(schema.keyType, _with_text_as(kind, schema.valueType))
+    return kind if isinstance(schema, T.StringType) else schema
+
+
+# Text fields are read as variants, which remember whether a value was a string and
+# write numbers without an exponent (zeros at a decimal's end are lost).
+_PARSED_SCHEMA = _with_text_as(T.VariantType(), LOG_SCHEMA)
+
 LOG_COLUMNS = ["seq", "common", "start", "page", "displays", "actions", "error", "ts"]
 
 # Milliseconds a first visit without a new-visitor claim is backdated by.
 ONE_DAY_MS = 86_400_000
 
 
+def _as_text(parsed: Column, schema: T.DataType) -> Column:
+    """Cast the variants of a parsed field to the strings that ``schema`` declares."""
+    if isinstance(schema, T.StructType):
+        fields = [_as_text(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+    if isinstance(schema, T.ArrayType):
+        return F.transform(parsed, lambda x: _as_text(x, schema.elementType))
+    if isinstance(schema, T.MapType):
+        return F.transform_values(parsed, lambda _, v: v.cast("string"))
+    return parsed.cast("string") if isinstance(schema, T.StringType) else parsed
+
+
 def _valid_log(log: Column, value: Column) -> Column:
     """A valid log: one JSON object, a string ``common.mid``, an integer ``ts``,
     and an object ``page`` or ``start``."""
     return (is_json_object(value)
-            & F.coalesce(log["common"]["mid"].isNotNull(), F.lit(False))
+            & F.coalesce(F.schema_of_variant(log["common"]["mid"]) == "STRING", F.lit(False))
             & F.coalesce(log["ts"].isNotNull(), F.lit(False))
             & F.coalesce(log["page"].isNotNull() | log["start"].isNotNull(), F.lit(False)))
 
@@ -60,9 +87,9 @@ def tag_logs(raw: DataFrame) -> DataFrame:
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
     """
-    parsed = raw.select("seq", "value", F.from_json("value", LOG_SCHEMA).alias("_log"))
+    parsed = raw.select("seq", "value", F.from_json("value", _PARSED_SCHEMA).alias("_log"))
     valid = _valid_log(F.col("_log"), F.col("value"))
-    record = F.struct(valid.alias("_valid"), *[F.col(f"_log.{c}").alias(c) for c in LOG_COLUMNS[1:]])
+    record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in LOG_COLUMNS[1:]])
     unnested = parsed.select("seq", "value", F.inline(F.array(record)))
     return unnested.select("seq", "value", "_valid",
                            *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in LOG_COLUMNS[1:]])
@@ -107,8 +134,7 @@ def combine_firsts(firsts: DataFrame) -> DataFrame:
 
 def _anchors(firsts: DataFrame) -> DataFrame:
     anchor = F.when(F.col("first_claim") == "1", F.col("first_ts")).otherwise(F.col("first_ts") - ONE_DAY_MS)
-    return firsts.select(F.col("mid").alias("_mid"), F.lit(0).cast("bigint").alias("_salt"),
-                         F.col("first_seq").alias("_first_seq"), anchor.alias("_anchor"))
+    return firsts.select(F.col("mid").alias("_mid"), F.col("first_seq").alias("_first_seq"), anchor.alias("_anchor"))
 
 
 def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS,
@@ -128,11 +154,10 @@ def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFF
     if grain not in ("ms", "day"):
         raise ValueError("grain must be 'ms' or 'day'")
     anchors = _anchors(device_firsts(logs) if firsts is None else firsts)
-    # Rows without a device (quarantined messages passed through) get a
-    # unique salt, so they spread over tasks instead of sharing the null key.
-    joined = (logs.withColumn("_mid", F.col("common.mid"))
-              .withColumn("_salt", F.when(F.col("_mid").isNull(), F.col("seq")).otherwise(F.lit(0).cast("bigint")))
-              .join(anchors, on=["_mid", "_salt"], how="left"))
+    # Rows without a device (quarantined messages passed through) get a key of
+    # their own, so they spread over tasks instead of sharing the null key.
+    own_key = F.concat(F.lit("\u0000"), F.col("seq").cast("string"))
+    joined = logs.withColumn("_mid", F.coalesce(F.col("common.mid"), own_key)).join(anchors, on="_mid", how="left")
     claim = F.col("common.is_new")
     by_ms = F.col("ts") != F.col("_anchor")
     by_day = local_day(F.col("ts"), offset_ms) != local_day(F.col("_anchor"), offset_ms)
@@ -144,7 +169,7 @@ def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFF
     out = joined.withColumn("is_new", repaired(by_ms if grain == "ms" else by_day))
     if day_column:
         out = out.withColumn(day_column, repaired(by_day))
-    return out.drop("_mid", "_salt", "_first_seq", "_anchor")
+    return out.drop("_mid", "_first_seq", "_anchor")
 
 
 def is_new_repairs(repaired: DataFrame) -> DataFrame:

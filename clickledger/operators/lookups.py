@@ -1,51 +1,28 @@
-"""Joins against small lookup tables, broadcast only behind a size check."""
+"""Joins against lookup tables.  Spark broadcasts a table that is small enough in bytes and shuffles others."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that is broadcast; larger ones use a shuffled join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap.  Above
-    the bound the table is returned unmarked and Spark plans a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup(df: DataFrame, dictionary: DataFrame, code: str | Column, name: str,
-           code_name: str | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           code_name: str | None = None) -> DataFrame:
     """Inner join to the code dictionary: adds ``name`` (the ``dic_name``).
 
     Unknown and null codes drop the row, as the facts require.  With
     ``code_name`` the matched ``dic_code`` is kept under that name.
     """
     codes = dictionary.select(F.col("dic_code").alias("_dic_code"), F.col("dic_name").alias(name))
-    small = bounded_broadcast(codes, max_rows)
     key = F.col(code) if isinstance(code, str) else code
-    out = df.join(small, key == F.col("_dic_code"), "inner")
+    out = df.join(codes, key == F.col("_dic_code"), "inner")
     if code_name:
         return out.withColumnRenamed("_dic_code", code_name)
     return out.drop("_dic_code")
 
 
-def known_codes(df: DataFrame, dictionary: DataFrame, code: str | Column,
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows whose code is in the dictionary (a semi join)."""
-    codes = bounded_broadcast(dictionary.select(F.col("dic_code").alias("_dic_code")), max_rows)
-    key = F.col(code) if isinstance(code, str) else code
-    return df.join(codes, key == F.col("_dic_code"), "left_semi")
-
-
-def unknown_codes(df: DataFrame, dictionary: DataFrame, code: str | Column,
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def unknown_codes(df: DataFrame, dictionary: DataFrame, code: str | Column) -> DataFrame:
     """Rows whose code is null or not in the dictionary (an anti join)."""
-    codes = bounded_broadcast(dictionary.select(F.col("dic_code").alias("_dic_code")), max_rows)
+    codes = dictionary.select(F.col("dic_code").alias("_dic_code"))
     key = F.col(code) if isinstance(code, str) else code
     return df.join(codes, key == F.col("_dic_code"), "left_anti")

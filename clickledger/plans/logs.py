@@ -13,9 +13,8 @@ from clickledger.operators import logs as L
 from clickledger.operators import visitors as V
 from clickledger.operators import keywords as K
 from clickledger.operators import traffic as TR
-from clickledger.operators.ordered import default_chunk_count
 from clickledger.session import materialize
-from clickledger.sources.tables import read_topic, read_words, table_path
+from clickledger.sources.tables import read_topic, read_words
 
 APP_LOG = "app_log"
 
@@ -24,41 +23,6 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, APP_LOG)
 
 
-# Rows sampled per chunk when choosing chunk boundaries.
-SAMPLE_ROWS_PER_CHUNK = 2_000
-
-
-def order_bounds(spark: SparkSession, data_dir: str) -> dict[str, list[float]]:
-    """Chunk boundaries for ``seq``-ordered and ``ts``-ordered scans of the log.
-
-    Taken in one pass over a sample of the raw messages, parsing only ``ts``:
-    boundaries only balance the chunks, they never change a result.  Only the
-    boundary lists reach the driver.
-    """
-    raw = spark.read.parquet(table_path(data_dir, APP_LOG)).select("seq", "value")
-    n_chunks = default_chunk_count(raw)
-    total = raw.count()
-    fraction = min(1.0, SAMPLE_ROWS_PER_CHUNK * n_chunks / max(total, 1))
-    sample = (raw.sample(fraction=fraction, seed=17)
-              .select(F.col("seq").cast("double").alias("seq"),
-                      F.from_json("value", "ts bigint")["ts"].cast("double").alias("ts")))
-    probs = [i / n_chunks for i in range(1, n_chunks)]
-    if not probs:
-        return {"seq": [], "ts": []}
-    seq_q, ts_q = sample.approxQuantile(["seq", "ts"], probs, 1.0 / (4 * n_chunks))
-    return {"seq": sorted(set(seq_q)), "ts": sorted(set(ts_q))}
-
-
-def seq_bounds(spark: SparkSession, data_dir: str) -> list[float]:
-    """Chunk boundaries of the arrival order (see :func:`order_bounds`)."""
-    return order_bounds(spark, data_dir)["seq"]
-
-
-def ts_bounds(spark: SparkSession, data_dir: str) -> list[float]:
-    """Chunk boundaries of event time (see :func:`order_bounds`)."""
-    return order_bounds(spark, data_dir)["ts"]
-
-
 def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_logs(raw_logs(spark, data_dir))
 
@@ -147,10 +111,16 @@ def log_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.routed_records(repaired)
 
 
+def shared_pages(spark: SparkSession, data_dir: str, grain: str = "ms") -> DataFrame:
+    """Page records computed once and kept in the checkpoint folder, for jobs
+    that read them several times."""
+    return materialize(pages(spark, data_dir, grain))
+
+
 def unique_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session entries that do not replay the device's previous entry time."""
-    entries = V.session_entries(pages(spark, data_dir))
-    return V.unique_visits(entries, bounds=seq_bounds(spark, data_dir))
+    entries = V.session_entries(shared_pages(spark, data_dir))
+    return V.unique_visits(entries)
 
 
 def unique_visits_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,36 +130,29 @@ def unique_visits_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounce_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session entries not followed within 10 seconds by another page of the session."""
-    return V.bounces(pages(spark, data_dir), within_ms=10_000, bounds=ts_bounds(spark, data_dir))
+    return V.bounces(shared_pages(spark, data_dir), within_ms=10_000)
 
 
 def first_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """First home and product-detail view of each device per UTC+8 day and page."""
-    return V.first_page_views(pages(spark, data_dir), bounds=seq_bounds(spark, data_dir))
+    return V.first_page_views(shared_pages(spark, data_dir))
 
 
 def late_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page records a 2-second watermark on 10-second windows would drop."""
-    return V.late_rows(pages(spark, data_dir), 2_000, 10_000, bounds=seq_bounds(spark, data_dir))
+    return V.late_rows(shared_pages(spark, data_dir), 2_000, 10_000)
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split by 30 minutes of inactivity per device."""
-    return V.inactivity_sessions(pages(spark, data_dir), gap_ms=1_800_000, bounds=ts_bounds(spark, data_dir))
-
-
-def shared_pages(spark: SparkSession, data_dir: str, grain: str = "ms") -> DataFrame:
-    """Page records computed once and kept in the checkpoint folder, for jobs
-    that read them several times."""
-    return materialize(pages(spark, data_dir, grain))
+    return V.inactivity_sessions(shared_pages(spark, data_dir), gap_ms=1_800_000)
 
 
 def traffic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, unique visits and bounces as five measures each."""
     p = shared_pages(spark, data_dir)
-    bounds = order_bounds(spark, data_dir)
-    visits = V.unique_visits(V.session_entries(p), bounds=bounds["seq"])
-    return TR.traffic_measures(p, visits, V.bounces(p, within_ms=10_000, bounds=bounds["ts"]))
+    visits = V.unique_visits(V.session_entries(p))
+    return TR.traffic_measures(p, visits, V.bounces(p, within_ms=10_000))
 
 
 def traffic_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,18 +166,16 @@ def traffic_summary_day_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     30-minute bounce timeout."""
     p = shared_pages(spark, data_dir, grain="day")
     visits = V.unique_visits_by_day(V.session_entries(p)).drop("day")
-    measures = TR.traffic_measures(p, visits, V.bounces(p, within_ms=1_800_000, bounds=ts_bounds(spark, data_dir)))
+    measures = TR.traffic_measures(p, visits, V.bounces(p, within_ms=1_800_000))
     return TR.traffic_summary(measures, size_ms=3_600_000)
 
 
 def page_view_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 10-second window, devices making their first home and product-detail view of the day."""
-    views = V.first_page_views(pages(spark, data_dir), bounds=seq_bounds(spark, data_dir))
+    views = V.first_page_views(shared_pages(spark, data_dir))
     return TR.page_visitor_summary(views, size_ms=10_000)
 
 
-
-
 def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search texts typed by users, with their event time cut to seconds."""
     return K.search_queries(pages(spark, data_dir))

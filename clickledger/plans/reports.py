@@ -43,7 +43,7 @@ def bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, bounces and bounce rate per day and channel."""
     pages = P.shared_pages(spark, data_dir)
     entries = V.session_entries(pages).select(_day(), "ch", F.lit(1).alias("s"), F.lit(0).alias("b"))
-    bounced = V.bounces(pages, within_ms=10_000, bounds=P.ts_bounds(spark, data_dir)).select(_day(), "ch", F.lit(0).alias("s"), F.lit(1).alias("b"))
+    bounced = V.bounces(pages, within_ms=10_000).select(_day(), "ch", F.lit(0).alias("s"), F.lit(1).alias("b"))
     counts = (entries.unionByName(bounced).groupBy("day", "ch")
               .agg(F.sum("s").cast("bigint").alias("sessions"), F.sum("b").cast("bigint").alias("bounces")))
     return (counts.where(F.col("sessions") > 0)
@@ -70,7 +70,7 @@ def session_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     A session is an entry plus the device's following pages by ``(ts, seq)``
     up to the next entry; pages before a device's first entry are left out.
     """
-    tagged = (V.assign_sessions(P.pages(spark, data_dir), bounds=P.ts_bounds(spark, data_dir))
+    tagged = (V.assign_sessions(P.shared_pages(spark, data_dir))
               .where(F.col("_session").isNotNull()))
     sessions = (tagged.groupBy("_session")
                 .agg(F.count(F.lit(1)).alias("_pages"),

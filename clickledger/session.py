@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (all calendar logic is done
 # with explicit offsets, but timestamps print as UTC), adaptive execution for
@@ -65,13 +66,14 @@ def scratch_subdir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once to a new table in the shared checkpoint folder and read it back.
 
-    Used where a job reads the same intermediate result several times (the
-    page records feed visits, bounces and page measures): the result is
+    Used where a job reads the same intermediate result several times: it is
     computed once, the lineage is cut, and a lost executor re-reads files
-    instead of recomputing the parse.
+    instead of recomputing.  The table stays until the owner of the checkpoint
+    folder clears it, because the returned DataFrame is read later.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

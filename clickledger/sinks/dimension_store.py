@@ -27,7 +27,6 @@ from clickledger.operators.dimensions import dimension_cells, merge_cells
 from clickledger.session import checkpoint_dir
 
 CELL_COLUMNS = ["row_key", "column_name", "value", "seq", "sink_table", "bucket"]
-MAX_TABLES = 10_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,11 +58,9 @@ class DimensionStore:
     def ensure_tables(self, specs: DataFrame) -> list[str]:
         """Create each missing table (key first, all columns strings); never alter or drop.
 
-        ``specs`` is :func:`clickledger.operators.dimensions.table_specs` output;
-        the rule set is small and its size is checked before it is collected.
+        ``specs`` is :func:`clickledger.operators.dimensions.table_specs` output,
+        one row per table.
         """
-        if specs.limit(MAX_TABLES + 1).count() > MAX_TABLES:
-            raise ValueError(f"more than {MAX_TABLES} dimension tables")
         created = []
         for spec in specs.collect():
             path = self.table_path(spec.sink_table)
@@ -103,21 +100,27 @@ class DimensionStore:
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sink_table", "bucket").parquet(self.cells_path))
+        return True
+
+    def finish(self, batch_id: int) -> None:
+        """Mark a batch as applied and published; until then a restart repeats both."""
         fs, marker = _fs(self.spark, self._marker(batch_id))
         fs.create(marker, True).close()
-        return True
 
     def publish(self, specs: DataFrame, tables: list[str] | None = None) -> None:
-        """Rewrite the wide tables (all, or the named ones) from the cells."""
+        """Rewrite the wide tables (all, or the named ones) from the cells.
+
+        A table keeps the columns it was created with, whatever the rules say now.
+        """
         cells = self.cells()
         for spec in specs.collect():
             if tables is not None and spec.sink_table not in tables:
                 continue
-            others = [c for c in spec.columns if c != spec.key_column]
+            key, *others = self.read_table(spec.sink_table).columns
             rows = cells.where(F.col("sink_table") == spec.sink_table)
             wide = (rows.groupBy("row_key").pivot("column_name", others).agg(F.first("value"))
                     if others else rows.select("row_key").distinct())
-            out = wide.select(F.col("row_key").alias(spec.key_column),
+            out = wide.select(F.col("row_key").alias(key),
                               *[F.col(c).cast("string").alias(c) for c in others])
             out.write.mode("overwrite").parquet(self.table_path(spec.sink_table))
 

@@ -28,7 +28,9 @@ def dimension_batch(store: DimensionStore, load_rules: Callable[[], DataFrame]):
         store.ensure_tables(specs)
         routed = D.route_dimensions(C.keep_upserts(C.parse_changes(batch.select("seq", "value"))), rules)
         if store.apply(routed, batch_id):
-            store.publish(specs)
+            touched = [r.sink_table for r in routed.select("sink_table").distinct().collect()]
+            store.publish(specs, touched)
+            store.finish(batch_id)
 
     return run
 

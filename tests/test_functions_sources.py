@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickledger.functions.calendar import local_day, local_label, utc_text_local_day, utc_text_to_timestamp
-from clickledger.operators.lookups import bounded_broadcast
 from clickledger.sources.streams import read_topic_stream
 from clickledger.sources.tables import TOPIC_SCHEMA
 
@@ -36,14 +35,3 @@ def test_topic_stream_from_files(spark):
     q = stream.writeStream.format("memory").queryName("topic_rows").trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted((r.seq, r.value) for r in spark.table("topic_rows").collect()) == [(1, "a"), (2, "b")]
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(5)
-    hinted = bounded_broadcast(small, max_rows=10)
-    plain = bounded_broadcast(small, max_rows=3)
-    big = spark.range(100).withColumnRenamed("id", "k")
-    assert "BroadcastHashJoin" in big.join(hinted, F.col("k") == F.col("id"))._jdf.queryExecution() \
-        .executedPlan().toString() or "Broadcast" in big.join(hinted, F.col("k") == F.col("id"))._jdf \
-        .queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()

@@ -7,7 +7,6 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from clickledger.operators.keywords import longest_match_cut
 from clickledger.plans import logs, reports, trade
 
 
@@ -50,6 +49,15 @@ def test_bounces_within_entries_within_pages(spark, data_dir):
     assert bounces <= entries <= pages
 
 
+def longest_match_cut(run, words, longest):
+    out, i = [], 0
+    while i < len(run):
+        size = next((n for n in range(min(longest, len(run) - i), 1, -1) if run[i:i + n] in words), 1)
+        out.append(run[i:i + size])
+        i += size
+    return out
+
+
 def test_vocabulary_split_matches_direct_cut(spark, data_dir):
     words = frozenset(r.word for r in spark.read.parquet(f"{data_dir}/segment_words.parquet").collect())
     longest = max(map(len, words))

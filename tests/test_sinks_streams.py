@@ -40,6 +40,7 @@ def test_store_creates_merges_and_ignores_replays(spark):
     second = routed([(12, change("t", "update", {"id": 1, "a": None}, {"a": "x"}))])
     assert store.apply(first, 0)
     assert store.apply(second, 1)
+    store.finish(1)
     assert not store.apply(second, 1)
     before = oracle.spark_rows(store.cells())
     # A restarted attempt that re-runs a batch under a new id changes nothing.
