@@ -25,6 +25,11 @@ def line_key(line: Column) -> Column:
     return F.trim(lower, F.lit(BLANKS))
 
 
+def _long_enough(line: Column, min_chars: int) -> Column:
+    """Whether the key has ``min_chars`` code points; lower-casing does not change that."""
+    return F.length(F.trim(line, F.lit(BLANKS))) >= min_chars
+
+
 def _key_hash(line: Column) -> Column:
     """A 128-bit hash of the line's key: safe for trillions of distinct lines."""
     return F.unhex(F.md5(line_key(line)))
@@ -33,7 +38,7 @@ def _key_hash(line: Column) -> Column:
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
     """(key, keeper): hashes of line keys held by ``min_docs`` documents or more, and the smallest such id."""
     exploded = docs.select(F.col(id_col).alias("id"), F.explode(lines(F.col(text_col))).alias("line"))
-    keyed = exploded.where(F.length(line_key(F.col("line"))) >= min_chars).select("id", _key_hash(F.col("line")).alias("key"))
+    keyed = exploded.where(_long_enough(F.col("line"), min_chars)).select("id", _key_hash(F.col("line")).alias("key"))
     if min_docs <= 2:  # two documents differ exactly when the smallest and largest id do
         return (keyed.groupBy("key").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
                 .where("keeper < last").select("key", "keeper"))
@@ -54,7 +59,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = repeated_lines(docs, id_col, text_col, min_chars, min_docs)
     held = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"),
                         F.posexplode(lines(F.col(text_col))).alias("position", "line"))
-            .where(F.length(line_key(F.col("line"))) >= min_chars)
+            .where(_long_enough(F.col("line"), min_chars))
             .select("id", "content", "position", _key_hash(F.col("line")).alias("key")))
     drops = (held.join(repeated, "key").where("id > keeper").groupBy("id", "content")
              .agg(F.collect_set("position").alias(gone)).select(F.struct("id", "content").alias(row), gone))
