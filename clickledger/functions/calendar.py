@@ -21,11 +21,16 @@ def _col(c: Column | str) -> Column:
 
 
 def local_day(ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
-    """DATE of an epoch-millisecond value at the given fixed offset."""
-    days = F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(DAY_MS)).cast("int")
+    """DATE of an epoch-millisecond value at the given fixed offset; null when no DATE can hold it."""
+    days = F.floor(F.try_add(_col(ms), F.lit(offset_ms)) / F.lit(DAY_MS)).try_cast("int")
     return F.date_from_unix_date(days)
 
 
+def is_calendar_day(day: Column | str) -> Column:
+    """Whether a DATE lies in the years 1 to 9999."""
+    return _col(day).between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date"))
+
+
 def local_label(ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of an epoch-millisecond value at the offset."""
     secs = F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(1000))

@@ -8,7 +8,7 @@ changelog that later facts read by version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.calendar import utc_text_to_timestamp
@@ -49,6 +49,11 @@ def _is_integer_text(c):
     return F.coalesce(c.rlike(r"^[+-]?[0-9]+$"), F.lit(False)) & c.try_cast("bigint").isNotNull()
 
 
+def integer_text(column: str) -> Column:
+    """The number that a text of digits, with or without a sign, stands for; null for other texts."""
+    return F.when(F.col(column).rlike(r"^[+-]?[0-9]+$"), F.col(column).try_cast("bigint"))
+
+
 def cart_additions(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Units added to carts, with the source type named.
 
@@ -182,6 +187,22 @@ def order_refunds(changes: DataFrame, dictionary: DataFrame, status: str = REFUN
     return named.select(*cols)
 
 
+def paid_order_lines(changes: DataFrame, lines: DataFrame, dictionary: DataFrame, database: str = "shop") -> DataFrame:
+    """Placed order lines of each payment, whatever time lies between them.
+
+    The payment type must be a dictionary code.  ``payment_amount`` is the whole payment,
+    repeated on each of its lines.  Every payment message counts.
+    """
+    d = F.col("data")
+    payments = (changes.where((F.col("database") == database) & (F.col("table_name") == "payment_info")
+                              & (F.col("type") == "insert"))
+                .select(d["id"].alias("payment_id"), d["order_id"].alias("_paid_order"), d["payment_type"].alias("payment_type"),
+                        d["total_amount"].alias("payment_amount"), F.col("ts").alias("payment_ts")))
+    named = lookup(payments, dictionary, "payment_type", "payment_type_name", code_name="payment_type_code")
+    return named.join(lines, F.col("_paid_order") == F.col("order_id")).select(
+        "payment_id", "payment_type_code", "payment_type_name", "payment_amount", "payment_ts", *LINE_FACT_COLUMNS)
+
+
 def changelog_snapshot(wide_versions: DataFrame) -> DataFrame:
     """Current state of the order-line changelog keyed by line id.
 

@@ -3,7 +3,7 @@
 Tables are expected as views named ``rule_changes`` and ``db_changes``.
 """
 
-from clickledger.plans.trade_sql import PARSED_CHANGES_CTE
+from clickledger.plans.trade_sql import PARSED_CHANGES_CTE, _wide_cte
 
 RULES_CTE = r"""
 rule_raw AS (
@@ -96,3 +96,49 @@ FROM versions v LEFT JOIN merged m ON m.sink_table = v.sink_table AND m.row_key
 
 # The stream's final store content equals the batch merge.
 DIMENSION_STREAM_UPSERT_SQL = DIMENSION_JOB_SQL
+
+_LATEST = """
+, latest AS (
+  SELECT sink_table, row_key, column_name, arg_max(struct_pack(v := value), seq).v AS value FROM cells
+  GROUP BY sink_table, row_key, column_name
+)
+"""
+
+DIMENSION_TABLES_WIDE_SQL = _routed(_LATEST + """
+, listed AS (
+  SELECT sink_table, source_table, generate_subscripts(cols, 1) AS i, unnest(cols) AS column_name FROM (
+    SELECT sink_table, source_table, list_concat([key_column], COALESCE(list_filter(string_split(sink_columns, ','),
+      lambda x: x <> '' AND x <> key_column), [])) AS cols FROM rules)
+),
+firsts AS (
+  SELECT sink_table, column_name, min(struct_pack(s := source_table, i := i)) AS place FROM listed GROUP BY ALL
+),
+placed AS (
+  SELECT sink_table, column_name, CAST(row_number() OVER (PARTITION BY sink_table ORDER BY place) AS INTEGER) AS position
+  FROM firsts
+),
+keys AS (SELECT DISTINCT sink_table, row_key FROM latest)
+SELECT k.sink_table, k.row_key, p.position, p.column_name, l.value
+FROM keys k JOIN placed p ON p.sink_table = k.sink_table
+LEFT JOIN latest l ON l.sink_table = k.sink_table AND l.row_key = k.row_key AND l.column_name = p.column_name
+""")
+
+
+def _cell(table: str, key: str, column: str) -> str:
+    return (f"(SELECT value FROM latest WHERE sink_table = '{table}' AND row_key = {key} AND column_name = '{column}')")
+
+
+ORDER_DETAIL_STAR_JOB_SQL = _routed(_wide_cte("order_id") + _LATEST + f"""
+, branded AS (
+  SELECT *, {_cell('dim_sku_info', 'facts.sku_id', 'category3_id')} AS category3_id,
+    {_cell('dim_sku_info', 'facts.sku_id', 'tm_id')} AS tm_id
+  FROM facts WHERE type = 'insert'
+)
+SELECT id, order_id, user_id, sku_id, province_id, create_time, sku_num, split_total_amount, category3_id, tm_id,
+  {_cell('dim_base_trademark', 'branded.tm_id', 'tm_name')} AS tm_name,
+  {_cell('dim_base_province', 'branded.province_id', 'name')} AS province_name,
+  {_cell('dim_base_province', 'branded.province_id', 'region_id')} AS region_id,
+  {_cell('dim_user_info', 'branded.user_id', 'user_level')} AS user_level,
+  {_cell('dim_user_info', 'branded.user_id', 'gender')} AS gender
+FROM branded
+""")

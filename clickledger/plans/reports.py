@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.calendar import local_day, timestamp_local_day
+from clickledger.functions.calendar import (epoch_seconds_local_day, is_calendar_day, local_day, timestamp_local_day,
+                                            utc_text_local_day)
 from clickledger.operators import logs as L
+from clickledger.operators import trade as T
 from clickledger.operators import visitors as V
 from clickledger.plans import logs as P
+from clickledger.plans import trade
 
 
 def _day(col: str = "ts"):
@@ -145,3 +148,44 @@ def action_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     acts = P.action_logs(spark, data_dir).select(
         _day(), F.col("action")["action_id"].alias("action_id"), "page_id", "mid")
     return _events_and_devices(acts, ["day", "action_id", "page_id"], "actions")
+
+
+def device_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the devices first seen on a day, how many are active again each number of days later."""
+    active = (P.parsed_logs(spark, data_dir).select(F.col("common.mid").alias("mid"), _day())
+              .where(is_calendar_day("day")))
+    days = active.groupBy("mid").agg(F.collect_set("day").alias("days"))  # at most one entry per calendar day
+    seen = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = (seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_since"))
+              .agg(F.count(F.lit(1)).alias("devices")))
+    cohort = F.max(F.when(F.col("days_since") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return (counts.withColumn("cohort_size", cohort)
+            .select("first_day", "days_since", "cohort_size", "devices", (F.col("devices") / F.col("cohort_size")).alias("retention")))
+
+
+def _sku_views(logs: DataFrame) -> DataFrame:
+    """One row per product exposure and per product-detail view, from one pass over the page records."""
+    def seen(sku, exposures: int, views: int):
+        return F.struct(sku.alias("sku_id"), F.lit(exposures).alias("exposures"), F.lit(views).alias("detail_views"))
+
+    shown = F.transform(F.filter("displays", lambda d: d["item_type"] == "sku_id"), lambda d: seen(d["item"], 1, 0))
+    viewed = F.when((F.col("page.page_id") == "good_detail") & (F.col("page.item_type") == "sku_id"),
+                    F.array(seen(F.col("page.item"), 0, 1)))
+    none = F.array().cast("array<struct<sku_id:string,exposures:int,detail_views:int>>")
+    return logs.where(F.col("start").isNull()).select(
+        _day(), F.inline(F.concat(F.coalesce(shown, none), F.coalesce(viewed, none))))
+
+
+def sku_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposures, detail views, units added to carts, order lines and placed amount per day and product."""
+    rows, codes = trade.stored_orders(spark, data_dir, "cart_info"), trade.dictionary(spark, data_dir)
+    carts = T.cart_additions(rows, codes).select(epoch_seconds_local_day("ts").alias("day"), "sku_id",
+                                                 T.integer_text("sku_num").alias("cart_units"))
+    lines = trade.one_per_line(T.placed_order_lines(T.order_lines_wide(rows, codes))).select(
+        utc_text_local_day("create_time").alias("day"), "sku_id", F.lit(1).alias("order_lines"),
+        F.col("split_total_amount").try_cast("decimal(16,2)").alias("amount"))
+    measures = {"exposures": "bigint", "detail_views": "bigint", "cart_units": "bigint", "order_lines": "bigint", "amount": "decimal(20,2)"}
+    every = (_sku_views(P.parsed_logs(spark, data_dir)).unionByName(carts, allowMissingColumns=True)
+             .unionByName(lines, allowMissingColumns=True))
+    return (every.where(F.col("sku_id").isNotNull() & is_calendar_day("day")).groupBy("day", "sku_id")
+            .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(kind).alias(m) for m, kind in measures.items()]))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the daily log reports (view ``app_log``)."""
 
 from clickledger.plans.logs_sql import _SEARCH_WORDS, _bounce_cte, _with, local_day
+from clickledger.plans.trade_sql import _CART, PARSED_CHANGES_CTE, _wide_cte, utc_text_day
 
 DAILY_ACTIVE_DEVICES_SQL = _with(f"""
 SELECT {local_day('ts')} AS day, vc, ch, ar, count(DISTINCT mid) AS devices, count(*) AS events
@@ -91,3 +92,40 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY occurrenc
            FROM counts)
 SELECT day, rank, word, occurrences FROM ranked WHERE rank <= 10
 """)
+
+DEVICE_RETENTION_DAILY_SQL = _with(f"""
+, active AS (
+  SELECT DISTINCT mid, {local_day('ts')} AS day FROM logs
+  WHERE {local_day('ts')} BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'
+),
+firsts AS (SELECT mid, min(day) AS first_day FROM active GROUP BY mid),
+cohorts AS (SELECT first_day, count(*) AS cohort_size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_since, cohort_size, count(*) AS devices,
+  count(*) / cohort_size AS retention
+FROM active JOIN firsts USING (mid) JOIN cohorts USING (first_day) GROUP BY first_day, day, cohort_size
+""")
+
+SKU_PERFORMANCE_DAILY_SQL = _with(",\n" + PARSED_CHANGES_CTE.strip().replace("raw AS", "raw_changes AS").replace("FROM raw\n", "FROM raw_changes\n")
+                                  .replace("tagged AS", "tagged_changes AS").replace("FROM tagged ", "FROM tagged_changes ")
+                                  + _CART + _wide_cte("order_id") + f"""
+, shown AS (
+  SELECT ts, unnest(CAST(json_extract(j, '$.displays') AS MAP(VARCHAR, VARCHAR)[])) AS d FROM logs
+  WHERE NOT has_start AND json_type(j, '$.displays') = 'ARRAY'
+),
+placed AS (SELECT DISTINCT ON (id) * FROM facts WHERE type = 'insert' ORDER BY id, create_time, province_id),
+every AS (
+  SELECT {local_day('ts')} AS day, d['item'] AS sku_id, 1 AS e, 0 AS v, 0 AS c, 0 AS l, 0 AS a FROM shown
+  WHERE d['item_type'] = 'sku_id'
+  UNION ALL
+  SELECT {local_day('ts')}, item, 0, 1, 0, 0, 0 FROM pages WHERE page_id = 'good_detail' AND item_type = 'sku_id'
+  UNION ALL
+  SELECT {local_day('(CAST(ts AS BIGINT) * 1000)')}, sku_id, 0, 0,
+    CASE WHEN regexp_full_match(sku_num, '[+-]?[0-9]+') THEN TRY_CAST(sku_num AS BIGINT) END, 0, 0 FROM cart_adds
+  UNION ALL
+  SELECT {utc_text_day('create_time')}, sku_id, 0, 0, 0, 1, TRY_CAST(split_total_amount AS DECIMAL(16, 2)) FROM placed
+)
+SELECT day, sku_id, CAST(sum(e) AS BIGINT) AS exposures, CAST(sum(v) AS BIGINT) AS detail_views,
+  CAST(COALESCE(sum(c), 0) AS BIGINT) AS cart_units, CAST(sum(l) AS BIGINT) AS order_lines,
+  CAST(COALESCE(sum(a), 0) AS DECIMAL(20, 2)) AS amount
+FROM every WHERE sku_id IS NOT NULL AND day BETWEEN DATE '0001-01-01' AND DATE '9999-12-31' GROUP BY day, sku_id
+""")

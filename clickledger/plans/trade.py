@@ -73,11 +73,13 @@ def cart_add_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
 
 
+def stored_orders(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """Changes of the order tables, and of the tables ``others``, parsed once for the jobs that join them."""
+    return materialize(changes(spark, data_dir).where(F.col("table_name").isin([*ORDER_TABLES, *others])))
+
+
 def _wide(spark, data_dir, promo_key="order_id", keep_versions=False):
-    # The four join sides come from the same feed: parse it once and keep the
-    # order tables' rows in the checkpoint folder instead of parsing per side.
-    orders = materialize(changes(spark, data_dir).where(F.col("table_name").isin(list(ORDER_TABLES))))
-    return T.order_lines_wide(orders, dictionary(spark, data_dir), promo_key=promo_key,
+    return T.order_lines_wide(stored_orders(spark, data_dir), dictionary(spark, data_dir), promo_key=promo_key,
                               keep_versions=keep_versions)
 
 
@@ -111,6 +113,13 @@ def order_lines_by_line_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.placed_order_lines(_wide(spark, data_dir, promo_key="id"))
 
 
+def order_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placed order lines of each payment, with the payment type's name."""
+    rows, codes = stored_orders(spark, data_dir, "payment_info"), dictionary(spark, data_dir)
+    lines = T.placed_order_lines(T.order_lines_wide(rows, codes))
+    return T.paid_order_lines(rows, lines, codes)
+
+
 def order_refund_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund requests joined to the order's move into refund status."""
     return T.order_refunds(changes(spark, data_dir), dictionary(spark, data_dir))
@@ -131,7 +140,7 @@ def order_payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.payment_latency(T.header_versions(changes(spark, data_dir)))
 
 
-def _one_per_line(lines: DataFrame, *extra_keys: str) -> DataFrame:
+def one_per_line(lines: DataFrame, *extra_keys: str) -> DataFrame:
     """One row per line id (and extra keys): replays and promotion matches collapse."""
     cols = [c for c in lines.columns if c not in ("id", *extra_keys)]
     return (lines.groupBy("id", *extra_keys).agg(F.min(F.struct(*cols)).alias("_r"))
@@ -146,7 +155,7 @@ def _top(df: DataFrame, part: str, order, limit: int) -> DataFrame:
 
 def order_amount_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed order amount and lines per UTC+8 day and province."""
-    lines = _one_per_line(order_detail_job(spark, data_dir))
+    lines = one_per_line(order_detail_job(spark, data_dir))
     return (lines.withColumn("day", utc_text_local_day("create_time"))
             .groupBy("day", "province_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
@@ -155,7 +164,7 @@ def order_amount_by_province_daily(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_sku_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest placed amount per UTC+8 day."""
-    lines = _one_per_line(order_detail_job(spark, data_dir))
+    lines = one_per_line(order_detail_job(spark, data_dir))
     sums = (lines.withColumn("day", utc_text_local_day("create_time"))
             .groupBy("day", "sku_id")
             .agg(F.sum(F.col("split_total_amount").try_cast("decimal(16,2)")).cast("decimal(20,2)").alias("amount")))
@@ -166,7 +175,7 @@ def top_sku_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_reductions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and coupon reductions on placed lines per UTC+8 day, activity and coupon."""
-    lines = _one_per_line(order_lines_by_line_id(spark, data_dir), "activity_id", "coupon_id")
+    lines = one_per_line(order_lines_by_line_id(spark, data_dir), "activity_id", "coupon_id")
     zero = F.lit(0).cast("decimal(16,2)")
     return (lines.withColumn("day", utc_text_local_day("create_time"))
             .groupBy("day", "activity_id", "coupon_id")
@@ -193,7 +202,7 @@ def cancel_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund requests and amounts per UTC+8 day and refund type, each request once."""
-    refunds = _one_per_line(order_refund_with_name(spark, data_dir))
+    refunds = one_per_line(order_refund_with_name(spark, data_dir))
     return (refunds.withColumn("day", utc_text_local_day("create_time"))
             .groupBy("day", "refund_type", "refund_type_name")
             .agg(F.count(F.lit(1)).alias("refunds"),
@@ -203,8 +212,8 @@ def refund_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cart_skus_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most units added to carts per UTC+8 day."""
     adds = cart_add_job(spark, data_dir)
-    units = F.col("sku_num").try_cast("bigint")
-    sums = (adds.where(F.col("sku_num").rlike(r"^[+-]?[0-9]+$") & units.isNotNull())
+    units = T.integer_text("sku_num")
+    sums = (adds.where(units.isNotNull())
             .withColumn("day", epoch_seconds_local_day("ts"))
             .groupBy("day", "sku_id").agg(F.sum(units).alias("units")))
     top = _top(sums, "day", [F.col("units").desc(), F.col("sku_id").try_cast("decimal(38,0)").asc(),

@@ -333,3 +333,14 @@ buyers AS (
 SELECT c.day, count(*) AS cart_users, count(b.user_id) AS converted, count(b.user_id) / count(*) AS rate
 FROM carts c LEFT JOIN buyers b ON c.user_id = b.user_id AND c.day = b.day GROUP BY c.day
 """)
+
+ORDER_PAYMENT_JOB_SQL = _with(_wide_cte("order_id") + f"""
+, payments AS (
+  SELECT data['id'] AS payment_id, data['payment_type'] AS payment_type_code, dic.dic_name AS payment_type_name,
+    data['total_amount'] AS payment_amount, ts AS payment_ts, data['order_id'] AS paid_order
+  FROM changes JOIN dic ON data['payment_type'] = dic.dic_code
+  WHERE database = 'shop' AND table_name = 'payment_info' AND type = 'insert'
+)
+SELECT payment_id, payment_type_code, payment_type_name, payment_amount, payment_ts, {_FACT_COLS}
+FROM payments JOIN facts ON paid_order = order_id AND type = 'insert'
+""")

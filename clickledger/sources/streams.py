@@ -1,44 +1,40 @@
 """Streaming readers for the topics: Kafka when the connector is present, else files.
 
 Both return ``seq, value``: the message text and its arrival order.  For
-Kafka, ``seq`` combines partition and offset order only within a partition;
+Kafka, ``seq`` is unique over the topic and increases within a partition;
 the operators that need a device's arrival order read it per device, and a
 device's messages share a partition when the producer keys them by device.
+A stored topic gets one order over all partitions from
+:func:`clickledger.sources.tables.in_arrival_order`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.sources.tables import TOPIC_SCHEMA
 
 
+def record_number(partition: str, offset: str) -> Column:
+    """A number for a record of a partitioned topic: unique, and increasing within a partition."""
+    return F.shiftleft(F.col(offset).cast("bigint"), 16) + F.col(partition)
+
+
 def read_topic_stream(spark: SparkSession, path: str | None = None, *, servers: str | None = None,
                       topic: str | None = None, starting: str = "latest",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of ``seq, value``.
 
     With ``servers`` and ``topic`` it reads Kafka from ``starting`` offsets
-    (``seq`` is the broker timestamp in microseconds times 1000 plus the
-    offset's low digits, increasing within a partition).  Otherwise it tails
-    Parquet files of topic rows under ``path``.
+    (``seq`` is the offset, followed by 16 bits for the partition).  Otherwise
+    it tails Parquet files of topic rows under ``path``.
     """
     if servers:
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                .option("subscribe", topic).option("startingOffsets", starting).load())
-        seq = F.unix_micros(F.col("timestamp")) * F.lit(1000) + F.pmod(F.col("offset"), F.lit(1000))
-        return raw.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
+        return raw.select(record_number("partition", "offset").alias("seq"), F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).select("seq", "value")
-
-
-def read_rule_feed(spark: SparkSession, snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """Configuration messages: a table snapshot (as change messages) followed by its change feed.
-
-    Both inputs are ``seq, value`` with Debezium-style JSON; the snapshot's
-    ``seq`` values must precede the feed's.
-    """
-    return snapshot.select("seq", "value").unionByName(feed.select("seq", "value"))

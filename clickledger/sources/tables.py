@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickledger.operators.ordered import places
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -64,6 +66,17 @@ def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(path).select("seq", "value"), input_bytes(spark, path))
 
 
+def in_arrival_order(records: DataFrame) -> DataFrame:
+    """Stored records of a partitioned topic with ``arrival_no``, their place in the whole topic from 1.
+
+    ``records`` has ``topic_partition``, ``topic_offset``, ``time_ms`` and ``value``.  Records are
+    ordered by time, then partition, then offset; those without a time come first.  Each
+    second of the topic is numbered by its own task.
+    """
+    numbered = places(records, [], ["time_ms", "topic_partition", "topic_offset"], "arrival_no", width=1000)
+    return numbered.select("topic_partition", "topic_offset", "arrival_no", "value")
+
+
 def read_dictionary(spark: SparkSession, data_dir: str, name: str = "base_dic") -> DataFrame:
     """The code dictionary: ``dic_code`` (unique) and ``dic_name``."""
     return read_table(spark, data_dir, name).select("dic_code", "dic_name")

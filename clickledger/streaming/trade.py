@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.changes import parse_changes
 from clickledger.operators.lookups import lookup
@@ -75,6 +76,19 @@ def order_lines_stream(raw_changes: DataFrame, dictionary: DataFrame, promo_key:
     return wide.select(*WIDE_COLUMNS)
 
 
+def start_order_lines(raw_changes: DataFrame, dictionary: DataFrame, target: str, checkpoint: str, delay_s: int = 0,
+                      available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Append the settled wide order lines to Parquet files under ``target``, each row once.
+
+    ``delay_s`` is how much later than others a message may arrive and still count.  Read
+    the result with ``spark.read.parquet(target)``, which skips files of unfinished batches.
+    """
+    writer = (order_lines_stream(raw_changes, dictionary, delay_s=delay_s).writeStream.format("parquet")
+              .option("path", target).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def refunds_stream(raw_changes: DataFrame, dictionary: DataFrame, status: str = REFUNDING,
                    max_gap_s: int = REFUND_GAP_S, delay_s: int = 0, with_name: bool = False) -> DataFrame:
     """Refund requests joined to the order's move into refund status, as a stream.
