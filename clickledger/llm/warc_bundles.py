@@ -27,28 +27,32 @@ from clickledger.llm.frames import saved
 FRAME_BYTES = 1 << 20  # a frame is closed at this size before compression; a larger record has its own
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP = "application/http; msgtype=response"
 _INDEX = "record_id string, archive string, frame int, position long"
 
 
 def _record(row: dict) -> bytes:
+    """A ``response`` record, or a ``revisit`` without payload.  Pages carry no HTTP status, so responses get 200."""
     revisit = row["refers_to"] is not None
-    payload = b"" if revisit else row["payload"]
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
+    if not revisit:
+        block += row["payload"]
     uri = (row["uri"] or "").replace("\r", "%0D").replace("\n", "%0A")
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'resource'}", f"WARC-Record-ID: <urn:page:{row['record_id']}>",
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{row['record_id']}>",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{row['digest']}",
-            f"X-Payload-Length: {row['payload_bytes']}", "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}"]
+            f"X-Payload-Length: {row['payload_bytes']}", f"Content-Type: {_HTTP}", f"Content-Length: {len(block)}"]
     if revisit:
         head += [f"WARC-Refers-To: <urn:page:{row['refers_to']}>", f"WARC-Profile: {_REVISIT}"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse_record(data: bytes, position: int = 0) -> tuple[dict[str, str], bytes, int]:
     """Headers, payload and end of the record that starts at ``position``."""
     end = data.index(b"\r\n\r\n", position)
     head = dict(line.split(": ", 1) for line in data[position:end].decode().split("\r\n")[1:])
-    start = end + 4
-    stop = start + int(head["Content-Length"])
-    return head, data[start:stop], stop + 4
+    stop = end + 4 + int(head["Content-Length"])
+    payload = data.index(b"\r\n\r\n", end + 4) + 4  # behind the HTTP headers
+    return head, data[payload:stop], stop + 4
 
 
 class BundleWriter:
@@ -155,7 +159,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                     while at < len(data):
                         head, payload, at = parse_record(data, at)
                         name = lambda key: head[key][len("<urn:page:"):-1] if key in head else None
-                        rows.append((name("WARC-Record-ID"), "revisit" if head["WARC-Type"] == "revisit" else "response", name("WARC-Refers-To"),
+                        rows.append((name("WARC-Record-ID"), head["WARC-Type"], name("WARC-Refers-To"),
                                      head["WARC-Target-URI"], head["WARC-Payload-Digest"].removeprefix("sha1:"), int(head["X-Payload-Length"]), payload))
                     yield pd.DataFrame(rows, columns=names)
 
