@@ -1,17 +1,18 @@
 """Finds benchmark questions in a corpus, also when they were given new numbers or names.
 
 Texts become templates: numbers, names and units turn into typed placeholders, all else is
-lower-cased without punctuation.  Windows of the template are matched by hash.  Where a
+lower-cased without punctuation.  Windows of the template are matched by hash, and so are
+those of the lower-cased words, which hold wherever the letter case hides a name.  Where a
 matched window has placeholders, the values behind them are compared: a re-parameterised
 question replaces each value by the same new value throughout, while a chance match does not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.llm.frames import bind, saved, unused
+from clickledger.llm.frames import BLANKS, bind, saved, unused
 
 WINDOW = 8
 MIN_SHARE = 50  # percent of a question's windows that a document must hold
@@ -30,7 +31,9 @@ def _replace_if(text: Column, present: Column, pattern: str, new: str) -> Column
 
 def _marked(text: Column) -> Column:
     """Words of the text without punctuation; names (capitalised inside a sentence) start with a mark."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", " \u0001")
+    spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS + "\u0085\u00a0\u2028\u2029", " " * (len(BLANKS) + 4))
+    single = bind(spaced, lambda t: _replace_if(t, t.contains("  "), " {2,}", " "))
+    marked = F.regexp_replace(single, r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", " \u0001")
     whole = bind(marked, lambda t: _replace_if(t, t.rlike(r"\d[.,]\d"), r"(?<=\d)[.,](?=\d)", ""))
     return F.trim(F.regexp_replace(whole, r"[^\p{L}\p{M}\p{N}\u0001]+", " "))
 
@@ -43,50 +46,72 @@ def _template(marked: Column) -> Column:
     return bind(numbered, lambda t: _replace_if(t, t.contains(_NUMBER), units, _UNIT))
 
 
-def _windows(texts: DataFrame, carried: list[str]) -> DataFrame:
-    """One row per window: the carried columns, its place, a hash, and the text's words."""
+def _placed(texts: DataFrame, carried: list[str]) -> DataFrame:
+    """One row per word: the carried columns, its place, and all words of the text, in lower case and as template."""
     marked = texts.select(*carried, _marked(F.col("text")).alias("marked"))
-    split = marked.select(*carried, F.split("marked", " ").alias("raw"), F.split(_template(F.col("marked")), " ").alias("template"))
-    at = split.select(*carried, "raw", "template", F.posexplode("template").alias("at", "word"))
-    parts = [F.get("template", F.col("at") + k) for k in range(WINDOW)]
-    return at.where(F.col("at") <= F.size("template") - WINDOW).select(*carried, "at", "raw", "template", F.xxhash64(*parts).alias("window"))
+    split = marked.select(*carried, F.split(F.translate(F.lower("marked"), "\u0001", ""), " ").alias("plain"),
+                          F.split(_template(F.col("marked")), " ").alias("template"))
+    return split.select("*", F.posexplode("template").alias("at", "word")).drop("word")
 
 
-def _slots(prefix: str) -> Column:
-    """The window's raw words where the template has a placeholder, by place; null elsewhere."""
-    return F.array(*[F.when(F.get(F.col("template"), F.col("at") + k).startswith("\u0001"), F.lower(F.get(F.col("raw"), F.col("at") + k)))
-                     for k in range(WINDOW)]).alias(prefix)
+def _window(form: str) -> Column:
+    return F.xxhash64(*[F.get(form, F.col("at") + k) for k in range(WINDOW)])
+
+
+def _slots() -> Column:
+    """The window's words where the template has a placeholder, by place; null elsewhere."""
+    return F.array(*[F.when(F.get("template", F.col("at") + k).startswith("\u0001"), F.get("plain", F.col("at") + k)) for k in range(WINDOW)])
+
+
+def _questions(benchmark: DataFrame) -> DataFrame:
+    """(item, place, window, ``asked``): the hashes by which each window of a question is found.
+
+    The words before a question and its letter case decide which of its words look like
+    names, so its template is also taken as after a comma and in lower case.
+    """
+    text = F.col("text")
+    forms = benchmark.select("item", F.posexplode(F.array(text, F.concat(F.lit(", "), text), F.lower(text))).alias("form", "text"))
+    literal = sum(F.when(~F.get("template", F.col("at") + k).startswith("\u0001"), 1).otherwise(0) for k in range(WINDOW))
+    placed = _placed(forms, ["item", "form"]).where(F.col("at") <= F.size("template") - WINDOW).withColumn("telling", literal * 2 >= WINDOW)
+    own = F.max((F.col("form") == 0) & F.col("telling"))
+    used = placed.withColumn("used", own.over(Window.partitionBy("item", "at"))).where("used")
+    by_template = used.where("telling").select("item", "at", _window("template").alias("window"), _slots().alias("asked"),
+                                               ((F.col("form") == 1) & (F.col("at") == 0)).alias("after_comma"))
+    by_words = used.select("item", "at", _window("plain").alias("window"), F.array_repeat(F.lit(None).cast("string"), WINDOW).alias("asked"),
+                           F.lit(False).alias("after_comma"))
+    return by_template.union(by_words).distinct()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item, ``percent``, ``same_values``) for every document that holds a question.
 
-    ``percent`` is the share of the question's distinct windows found; at least half are
-    needed.  A question value that stands for several values in one document makes those
-    windows a chance match, and they do not count.  ``same_values`` is false for a question
-    with new parameters.  Windows that are mostly placeholders are not used.  Questions
-    with fewer than 8 words, null or empty ones among them, are too short to recognise.
+    ``percent`` is the share of the question's windows found, as template or word for word
+    in any letter case; at least half are needed.  A question value that stands for several
+    values in one document makes those windows a chance match, and they do not count.
+    ``same_values`` is false for a question with new parameters.  Windows that are mostly
+    placeholders are not used.  Questions with fewer than 8 words, null or empty ones among
+    them, are too short to recognise.
     """
-    items = _windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), ["item"])
-    literal = sum(F.when(F.get("template", F.col("at") + k).startswith("\u0001"), 0).otherwise(1) for k in range(WINDOW))
-    items = saved(items.where(literal * 2 >= WINDOW).select("item", "window", _slots("asked")).distinct(), "benchmark")
-    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("windows"))
+    items = saved(_questions(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))), "benchmark")
+    sizes = items.groupBy("item").agg(F.count_distinct("at").alias("windows"))
     wanted = items.select("window").distinct()
     if wanted.count() <= COPIED_WINDOWS:
         wanted = F.broadcast(wanted)
-    hits = saved(_windows(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), ["doc"])
-                 .join(wanted, "window", "left_semi").select("doc", "window", _slots("held")).distinct(), "hits")
-    matched = hits.join(items, "window")
-    values = (matched.select("doc", "item", "window", F.explode(F.arrays_zip("asked", "held")).alias("slot"))
+    placed = _placed(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), ["doc"]).where(F.col("at") <= F.size("template") - WINDOW)
+    windows = placed.select("*", F.explode(F.array(_window("template"), _window("plain"))).alias("window"))
+    hits = saved(windows.join(wanted, "window", "left_semi").select("doc", "window", _slots().alias("held")).distinct(), "hits")
+    # The first word of a question is no parameter, even where it looks like a name.
+    matched = hits.join(items, "window").where("not after_comma or asked[0] is null or asked[0] = held[0]")
+    values = (matched.select("doc", "item", "at", F.explode(F.arrays_zip("asked", "held")).alias("slot"))
               .where(F.col("slot.asked").isNotNull()))
     clashing = (values.groupBy("doc", "item", F.col("slot.asked").alias("value")).agg(
-        F.min("slot.held").alias("low"), F.max("slot.held").alias("high"), F.collect_set("window").alias("all_windows"))
-        .where("low <> high").select("doc", "item", F.explode("all_windows").alias("window")).distinct())
-    exact = F.forall(F.arrays_zip("asked", "held"), lambda s: s["asked"].eqNullSafe(s["held"]))
-    sound = matched.withColumn("exact", exact).join(clashing.withColumn("clashes", F.lit(True)), ["doc", "item", "window"], "left")
-    found = sound.where("exact or clashes is null").groupBy("doc", "item").agg(
-        F.count_distinct("window").alias("found"), F.every("exact").alias("same_values"))
+        F.min("slot.held").alias("low"), F.max("slot.held").alias("high"), F.collect_set("at").alias("places"))
+        .where("low <> high").select("doc", "item", F.explode("places").alias("at")).distinct())
+    exact = F.forall(F.arrays_zip("asked", "held"), lambda s: s["asked"].isNull() | s["asked"].eqNullSafe(s["held"]))
+    sound = matched.withColumn("exact", exact).join(clashing.withColumn("clashes", F.lit(True)), ["doc", "item", "at"], "left")
+    found = (sound.where("exact or clashes is null").groupBy("doc", "item", "at").agg(F.some("exact").alias("exact"))
+             .groupBy("doc", "item").agg(F.count("*").alias("found"), F.every("exact").alias("same_values")))
     percent = F.floor(100 * F.col("found") / F.col("windows")).cast("int")
     return found.join(sizes, "item").withColumn("percent", percent).where(F.col("percent") >= MIN_SHARE).select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "percent", "same_values")
