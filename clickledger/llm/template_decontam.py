@@ -5,6 +5,7 @@ lower-cased without punctuation.  Windows of the template are matched by hash, a
 those of the lower-cased words, which hold wherever the letter case hides a name.  Where a
 matched window has placeholders, the values behind them are compared: a re-parameterised
 question replaces each value by the same new value throughout, while a chance match does not.
+Every occurrence in a document is compared for itself, as each may have new values of its own.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``percent`` is the share of the question's windows found, as template or word for word
     in any letter case; at least half are needed.  A question value that stands for several
-    values in one document makes those windows a chance match, and they do not count.
+    values in one occurrence makes those windows a chance match, and they do not count.
     ``same_values`` is false for a question with new parameters.  Windows that are mostly
     placeholders are not used.  Questions with fewer than 8 words, null or empty ones among
     them, are too short to recognise.
@@ -100,16 +101,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         wanted = F.broadcast(wanted)
     placed = _placed(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), ["doc"]).where(F.col("at") <= F.size("template") - WINDOW)
     windows = placed.select("*", F.explode(F.array(_window("template"), _window("plain"))).alias("window"))
-    hits = saved(windows.join(wanted, "window", "left_semi").select("doc", "window", _slots().alias("held")).distinct(), "hits")
+    held = windows.join(wanted, "window", "left_semi").select("doc", "at", "window", _slots().alias("held"))
+    place = F.when(F.exists("held", lambda value: value.isNotNull()), F.col("at"))  # others have no values to compare
+    hits = saved(held.select("doc", place.alias("place"), "window", "held").distinct(), "hits")
     # The first word of a question is no parameter, even where it looks like a name.
-    matched = hits.join(items, "window").where("not after_comma or asked[0] is null or asked[0] = held[0]")
-    values = (matched.select("doc", "item", "at", F.explode(F.arrays_zip("asked", "held")).alias("slot"))
+    matched = (hits.join(items, "window").where("not after_comma or asked[0] is null or asked[0] = held[0]")
+               .withColumn("start", F.col("place") - F.col("at")))
+    values = (matched.select("doc", "item", "start", "at", F.explode(F.arrays_zip("asked", "held")).alias("slot"))
               .where(F.col("slot.asked").isNotNull()))
-    clashing = (values.groupBy("doc", "item", F.col("slot.asked").alias("value")).agg(
+    clashing = (values.groupBy("doc", "item", "start", F.col("slot.asked").alias("value")).agg(
         F.min("slot.held").alias("low"), F.max("slot.held").alias("high"), F.collect_set("at").alias("places"))
-        .where("low <> high").select("doc", "item", F.explode("places").alias("at")).distinct())
+        .where("low <> high").select("doc", "item", "start", F.explode("places").alias("at")).distinct())
     exact = F.forall(F.arrays_zip("asked", "held"), lambda s: s["asked"].isNull() | s["asked"].eqNullSafe(s["held"]))
-    sound = matched.withColumn("exact", exact).join(clashing.withColumn("clashes", F.lit(True)), ["doc", "item", "at"], "left")
+    sound = matched.withColumn("exact", exact).join(clashing.withColumn("clashes", F.lit(True)), ["doc", "item", "start", "at"], "left")
     found = (sound.where("exact or clashes is null").groupBy("doc", "item", "at").agg(F.some("exact").alias("exact"))
              .groupBy("doc", "item").agg(F.count("*").alias("found"), F.every("exact").alias("same_values")))
     percent = F.floor(100 * F.col("found") / F.col("windows")).cast("int")
