@@ -55,8 +55,9 @@ def _placed(texts: DataFrame, carried: list[str]) -> DataFrame:
     return split.select("*", F.posexplode("template").alias("at", "word")).drop("word")
 
 
-def _window(form: str) -> Column:
-    return F.xxhash64(*[F.get(form, F.col("at") + k) for k in range(WINDOW)])
+def _window(form: str, width: int = WINDOW) -> Column:
+    """Hash of the words from this place on; beyond the end of the text there is nothing to add."""
+    return F.xxhash64(*[F.get(form, F.col("at") + k) for k in range(width)])
 
 
 def _slots() -> Column:
@@ -65,20 +66,23 @@ def _slots() -> Column:
 
 
 def _questions(benchmark: DataFrame) -> DataFrame:
-    """(item, place, window, ``asked``): the hashes by which each window of a question is found.
+    """(item, place, width, window, ``asked``): the hashes by which each window of a question is found.
 
     The words before a question and its letter case decide which of its words look like
-    names, so its template is also taken as after a comma and in lower case.
+    names, so its template is also taken as after a comma and in lower case.  A question of
+    fewer than 8 words is one window.  Where no window has 4 words besides placeholders, the
+    question is found by its own words only.
     """
     text = F.col("text")
     forms = benchmark.select("item", F.posexplode(F.array(text, F.concat(F.lit(", "), text), F.lower(text))).alias("form", "text"))
     literal = sum(F.when(~F.get("template", F.col("at") + k).startswith("\u0001"), 1).otherwise(0) for k in range(WINDOW))
-    placed = _placed(forms, ["item", "form"]).where(F.col("at") <= F.size("template") - WINDOW).withColumn("telling", literal * 2 >= WINDOW)
+    placed = _placed(forms, ["item", "form"]).where((F.col("at") <= F.greatest(F.size("plain") - WINDOW, F.lit(0))) & (F.get("plain", F.lit(0)) != ""))
+    placed = placed.withColumns({"telling": literal * 2 >= WINDOW, "width": F.least(F.size("plain"), F.lit(WINDOW))})
     own = F.max((F.col("form") == 0) & F.col("telling"))
-    used = placed.withColumn("used", own.over(Window.partitionBy("item", "at"))).where("used")
-    by_template = used.where("telling").select("item", "at", _window("template").alias("window"), _slots().alias("asked"),
+    used = placed.withColumn("used", own.over(Window.partitionBy("item", "at")) | ~own.over(Window.partitionBy("item"))).where("used")
+    by_template = used.where("telling").select("item", "at", "width", _window("template").alias("window"), _slots().alias("asked"),
                                                ((F.col("form") == 1) & (F.col("at") == 0)).alias("after_comma"))
-    by_words = used.select("item", "at", _window("plain").alias("window"), F.array_repeat(F.lit(None).cast("string"), WINDOW).alias("asked"),
+    by_words = used.select("item", "at", "width", _window("plain").alias("window"), F.array_repeat(F.lit(None).cast("string"), WINDOW).alias("asked"),
                            F.lit(False).alias("after_comma"))
     return by_template.union(by_words).distinct()
 
@@ -91,16 +95,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     in any letter case; at least half are needed.  A question value that stands for several
     values in one occurrence makes those windows a chance match, and they do not count.
     ``same_values`` is false for a question with new parameters.  Windows that are mostly
-    placeholders are not used.  Questions with fewer than 8 words, null or empty ones among
-    them, are too short to recognise.
+    placeholders are not used, unless the question has no others; then its own words must
+    be there.  Questions with fewer than 8 words are looked for as a whole, so a question of
+    one word is found wherever that word is.  Null and empty questions are never found.
     """
     items = saved(_questions(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))), "benchmark")
     sizes = items.groupBy("item").agg(F.count_distinct("at").alias("windows"))
     wanted = items.select("window").distinct()
     if wanted.count() <= COPIED_WINDOWS:
         wanted = F.broadcast(wanted)
-    placed = _placed(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), ["doc"]).where(F.col("at") <= F.size("template") - WINDOW)
-    windows = placed.select("*", F.explode(F.array(_window("template"), _window("plain"))).alias("window"))
+    widths = [r.width for r in items.select("width").distinct().collect()] or [WINDOW]
+    placed = _placed(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), ["doc"]).where(F.col("at") <= F.size("template") - min(widths))
+    windows = placed.select("*", F.explode(F.array(*[_window(form, w) for w in widths for form in ("template", "plain")])).alias("window"))
     held = windows.join(wanted, "window", "left_semi").select("doc", "at", "window", _slots().alias("held"))
     place = F.when(F.exists("held", lambda value: value.isNotNull()), F.col("at"))  # others have no values to compare
     hits = saved(held.select("doc", place.alias("place"), "window", "held").distinct(), "hits")
