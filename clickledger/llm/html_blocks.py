@@ -15,6 +15,8 @@ _RAW = frozenset("script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+# What can stand in a head; any other opening tag, or text, ends a head that is still open.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag of the key ends an open element of the value.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
@@ -61,6 +63,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
     while True:
         match = _TAG.search(html, at)
         piece = html[at:match.start() if match else len(html)]
+        if hidden and stack[-1][0] == "head" and piece.strip():
+            close(len(stack) - 1)
         if piece and not hidden:
             parts.append(piece)
             linked += len(piece) if links else 0
@@ -71,6 +75,10 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if not match[2]:
             continue
         tag = match[2].lower()
+        if hidden and not match[1] and tag not in _IN_HEAD:
+            head = next((k for k, (name, _) in enumerate(stack) if name == "head"), None)
+            if head is not None and (tag == "body" or head == len(stack) - 1):
+                close(head)
         if tag == "br":
             parts.append(" ")
             continue
