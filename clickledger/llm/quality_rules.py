@@ -4,7 +4,9 @@ Fixed cut-offs fit one language or site and fail on another.  Here each measure'
 is learnt per language and source from mergeable quantile sketches: every task sketches what
 it reads, and the sketches are merged per group, and again per language for groups that are
 too small to speak for themselves.  A document fails when a measure lies far above the
-group's typical spread, so a clean group loses nothing.
+group's typical spread, so a clean group loses nothing.  Junk widens the spread above the
+median once it is over a quarter of a group; a spread wider than both the group's own below
+the median and its language's is therefore not taken as typical.
 """
 
 from __future__ import annotations
@@ -76,10 +78,18 @@ def measured(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_
                              "repeat_share": share("n_repeat_words", "n_words"), "repeated_line_share": share("n_dup_lines", "n_filled_lines")})
 
 
-def _limits(sketched: DataFrame) -> list[Column]:
+def _usual() -> Column:
+    """The median of every sketched measure and its distances to the quartiles."""
     quantile = lambda m, q: F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
-    return [(quantile(m, 0.5) + F.greatest(F.lit(least), SPREADS * (quantile(m, 0.75) - quantile(m, 0.5)))).alias(m)
-            for m, least in MEASURES.items()]
+    return F.struct(*[F.struct(quantile(m, 0.5).alias("median"), (quantile(m, 0.5) - quantile(m, 0.25)).alias("below"),
+                               (quantile(m, 0.75) - quantile(m, 0.5)).alias("above")).alias(m) for m in MEASURES])
+
+
+def _limit(measure: str, least: float) -> Column:
+    own, wide = F.col("own")[measure], F.col("wide")[measure]
+    limit = lambda median, spread: median + F.greatest(F.lit(least), SPREADS * spread)
+    return F.when(F.col("members") >= MIN_GROUP, limit(own["median"], F.least(own["above"], F.greatest(own["below"], wide["above"])))).otherwise(
+        limit(wide["median"], wide["above"])).alias(measure)
 
 
 def thresholds(counts: DataFrame) -> DataFrame:
@@ -87,11 +97,11 @@ def thresholds(counts: DataFrame) -> DataFrame:
     groups = saved(counts.groupBy("lang", "source").agg(F.count("*").alias("members"), *[
         F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "sketches")
     by_lang = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-    wide = by_lang.select(F.col("lang").alias("its_lang"), F.struct(*_limits(by_lang)).alias("wide"))
-    own = groups.select("lang", "source", "members", F.struct(*_limits(groups)).alias("own"))
+    wide = by_lang.select(F.col("lang").alias("its_lang"), _usual().alias("wide"))
+    own = groups.select("lang", "source", "members", _usual().alias("own"))
     return own.join(wide, F.col("lang").eqNullSafe(F.col("its_lang"))).select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-        F.when(F.col("members") >= MIN_GROUP, F.col("own")).otherwise(F.col("wide")).alias("limits"))
+        F.struct(*[_limit(m, least) for m, least in MEASURES.items()]).alias("limits"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
