@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import (html_extract, line_dedup, near_dedup, quality_model, quality_rules, secret_ledger, source_mix,
+from clickledger.llm import (html_extract, line_dedup, near_dedup, packing, quality_model, quality_rules, secret_ledger, source_mix,
                              template_decontam, token_counts, warc_bundles)
 from clickledger.session import checkpoint_dir
 
@@ -90,3 +90,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_model.score(docs.select("doc_id", "text"), weights)
     return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of 1024 tokens as possible.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), vocabulary)
