@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.frames import unused
 from clickledger.llm.html_blocks import Block, leaf_blocks
 from clickledger.llm.training_pages import MARK, labelled_page
 
@@ -26,9 +27,9 @@ _STEPS = 120
 def features(block: Block) -> list[str]:
     """Names of the features that a block has."""
     chars, count = len(block.text), block.text.count(" ") + 1
-    found = [f"in {t}" for t in set(block.tags)]
+    found = [f"in {t}" for t in block.tags]
     found += [f"named {n}" for n in block.names]
-    found.append(f"is {block.tags[-1] if block.tags else ''}")
+    found.append(f"is {block.parent}")
     found.append(f"words {min(count.bit_length(), 6)}")
     found.append(f"linked {4 * block.link_chars // chars}")
     found.append("ends a sentence" if block.text[-1] in ".!?:\"')" else "open end")
@@ -130,7 +131,8 @@ def main_text(html: str | None, model: ChainModel) -> str:
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", model: ChainModel | None = None) -> DataFrame:
     """``pages`` with ``text_col`` in place of ``html_col``: main-text blocks in page order, one per line.
 
-    Null and empty pages, and pages without main text, give an empty text.
+    Null and empty pages, and pages without main text, give an empty text.  Where another column
+    has that name, the new one gets an underscore at its end.
     """
     chosen = model or default_model()
 
@@ -138,5 +140,5 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     def extract(html: pd.Series) -> pd.Series:
         return html.map(lambda h: main_text(h, chosen))
 
-    kept = [c for c in pages.columns if c not in (html_col, text_col)]
-    return pages.select(*kept, extract(F.col(html_col)).alias(text_col))
+    name = unused(pages.drop(html_col), text_col)
+    return pages.select(*[extract(F.col(c)).alias(name) if c == html_col else F.col(c) for c in pages.columns])

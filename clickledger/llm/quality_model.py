@@ -88,14 +88,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with ``score_col``: the probability that the text has label 1; null texts score like empty ones."""
+    """``docs`` with ``score_col``: the probability that the text has label 1; null texts score like empty ones.
+
+    Where a column has that name already, the new one gets an underscore at its end.
+    """
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
         sums = [float(weights[i] @ v) for i, v in map(ngram_features, texts)]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))
 
-    return docs.withColumn(score_col, probability(F.col(text_col)))
+    return docs.withColumn(unused(docs, score_col), probability(F.col(text_col)))
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, text_col: str = "text", least: float = 0.3) -> DataFrame:

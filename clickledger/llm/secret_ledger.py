@@ -35,7 +35,7 @@ RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", 1, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", 1, r"[0-9a-f]{16,}"),
-    Rule("private_key", 1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", 1, r"-----BEGIN (?:[A-Z]{1,20} ){0,4}PRIVATE KEY-----"),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
@@ -67,7 +67,7 @@ def _spans(text: Column, rule: Rule, kind: int) -> Column:
 
 
 def _read_ledger(docs: DataFrame, ledger: str) -> DataFrame:
-    schema = f"blob binary, rules array<string>, spans {_SPANS}"
+    schema = f"blob binary, found array<struct<rule:string,spans:{_SPANS}>>"
     spark = docs.sparkSession
     spark.createDataFrame([], schema).write.mode("append").parquet(ledger)  # so that a new ledger can be read
     return spark.read.schema(schema).parquet(ledger)
@@ -77,13 +77,14 @@ def scan(docs: DataFrame, ledger: str, path_col: str = "doc_id", text_col: str =
          rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per row of ``docs``: its path, ``blob`` (SHA-256) and ``spans``.
 
-    ``ledger`` is a folder that all executors share; it is created when missing.  Spans are
-    sorted by start, then by the order of ``rules``; ``kind`` is the rule's place there.  A null text
-    counts as empty.  Paths may be null or repeat: each row gets its own content's findings.
+    ``ledger`` is a folder that all executors share; it is created when missing.  It keeps the
+    findings of every rule version apart, and only those of the given ``rules`` are returned.
+    Spans are sorted by start, then by the order of ``rules``; ``kind`` is the rule's place there.
+    A null text counts as empty.  Paths may be null or repeat: each row gets its own content's findings.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     content = docs.select(F.col(path_col).alias("path"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
-    known = _read_ledger(docs, ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
+    known = _read_ledger(docs, ledger).groupBy("blob").agg(F.flatten(F.collect_set("found.rule")).alias("done"))
     names = F.array(*[F.lit(r.name) for r in rules])
     # One path per blob carries the text to the scan; only ids and hashes are shuffled to choose it.
     todo = (content.groupBy("blob").agg(F.min(F.struct(F.col("path").isNull(), "path")).alias("first")).join(known, "blob", "left")
@@ -91,15 +92,18 @@ def scan(docs: DataFrame, ledger: str, path_col: str = "doc_id", text_col: str =
                     F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))).alias("todo"))
             .where(F.size("todo") > 0))
     unseen = content.join(todo, F.col("path").eqNullSafe(F.col("reader")) & (F.col("blob") == F.col("unseen")))
-    found = [F.when(F.array_contains("todo", r.name), _spans(F.col("text"), r, k)).otherwise(F.array().cast(_SPANS))
+    found = [F.when(F.array_contains("todo", r.name), F.struct(F.lit(r.name).alias("rule"), _spans(F.col("text"), r, k).alias("spans")))
              for k, r in enumerate(rules)]
-    unseen.select("blob", F.col("todo").alias("rules"), F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
-
-    entries = _read_ledger(docs, ledger).select("blob", F.explode(F.arrays_zip("rules")).alias("rule"), "spans")
-    current = (entries.where(F.col("rule.rules").isin([r.name for r in rules])).groupBy("blob")
-               .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans")))
+    unseen.select("blob", F.array_compact(F.array(*found)).alias("found")).write.mode("append").parquet(ledger)
+
+    # A scan stores a rule's place in its own list; the current place counts.  Blobs without findings need no row here.
+    entries = _read_ledger(docs, ledger).select("blob", F.inline("found")).where(F.size("spans") > 0)
+    place = F.array_position(names, F.col("rule")).cast("int") - 1
+    placed = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), place.alias("kind"), s["end"].alias("end")))
+    current = (entries.where(F.col("rule").isin([r.name for r in rules])).groupBy("blob")
+               .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(placed)))).alias("spans")))
     return content.select("path", "blob").join(current, "blob", "left").select(
-        F.col("path").alias(path_col), "blob", "spans")
+        F.col("path").alias(path_col), "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def spans_text(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
