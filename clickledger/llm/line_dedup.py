@@ -72,3 +72,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         out += [F.size(lines(text)).cast("long").alias("n_lines"),
                 F.coalesce(F.size(positions), F.lit(0)).cast("long").alias("n_dropped")]
     return joined.select(*out)
+
+
+def drop_copied_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_kept: int = 20, **lines_by) -> DataFrame:
+    """As :func:`drop_repeated_lines`, without the documents of which little or nothing is left.
+
+    A document that keeps less than ``min_kept`` percent of its characters is a copy of others
+    with few changes, whose scraps are no text of their own.  Documents without a word, null
+    texts included, go as well.
+    """
+    before = unused(docs, "chars_before")
+    sized = docs.withColumn(before, F.length(text_col))
+    left = drop_repeated_lines(sized, id_col, text_col, **lines_by)
+    return left.where((100 * F.length(text_col) >= min_kept * F.col(before)) & F.col(text_col).rlike(rf"[^{BLANKS}]")).drop(before)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.llm.frames import BLANKS, bind, saved, unused
+from clickledger.llm.frames import BLANKS, bind, saved, unused, words
 
 WINDOW = 8
 MIN_SHARE = 50  # percent of a question's windows that a document must hold
@@ -128,7 +128,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark question; rows without an id stay."""
+    """``docs`` without the documents that hold a benchmark question; rows without an id stay.
+
+    Questions of fewer than 8 words are part of ordinary language, so no document goes for them.
+    """
     leaked = unused(docs, "leaked_doc")
-    found = contaminated(docs, benchmark, id_col, text_col).select(F.col(id_col).alias(leaked)).distinct()
+    telling = benchmark.where(F.size(words(F.col("text"))) >= WINDOW)
+    found = contaminated(docs, telling, id_col, text_col).select(F.col(id_col).alias(leaked)).distinct()
     return docs.join(found, docs[id_col] == F.col(leaked), "left_anti")
