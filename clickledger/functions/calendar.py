@@ -32,13 +32,13 @@ def is_calendar_day(day: Column | str) -> Column:
 
 
 def local_label(ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of an epoch-millisecond value at the offset."""
-    secs = F.floor((_col(ms) + F.lit(offset_ms)) / F.lit(1000))
-    days = F.floor(secs / F.lit(86400))
-    sod = secs - days * F.lit(86400)
-    return F.when(_col(ms).isNotNull(), F.format_string(
+    """'yyyy-MM-dd HH:mm:ss' text of an epoch-millisecond value at the offset; null when no DATE can hold its day."""
+    local = F.try_add(_col(ms), F.lit(offset_ms))
+    day = local_day(ms, offset_ms)
+    sod = F.floor(F.pmod(local, F.lit(DAY_MS)) / F.lit(1000))
+    return F.when(day.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
-        F.date_from_unix_date(days.cast("int")).cast("string"),
+        day.cast("string"),
         (sod / 3600).cast("int"),
         ((sod % 3600) / 60).cast("int"),
         (sod % 60).cast("int"),

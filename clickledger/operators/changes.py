@@ -60,6 +60,24 @@ def dirty_changes(raw: DataFrame) -> DataFrame:
     return tag_changes(raw).where(~F.col("_valid")).select("seq", "value")
 
 
+def row_versions(raw: DataFrame, database: str = "shop") -> DataFrame:
+    """Every stored state of every source row: ``table_name, id, xid, seq, deleted, data``.
+
+    Inserts, updates and deletes count if they name their row's ``id`` and an integer ``xid``,
+    which orders the changes however late or often they arrive.
+    """
+    xid = F.when(F.col("xid").rlike(r"^[+-]?[0-9]+$"), F.col("xid").try_cast("bigint"))
+    rows = tag_changes(raw).where(F.col("_valid") & (F.col("database") == database) & F.col("type").isin("insert", "update", "delete"))
+    return (rows.select("table_name", F.col("data")["id"].alias("id"), xid.alias("xid"), "seq", (F.col("type") == "delete").alias("deleted"), "data")
+            .where("id is not null and xid is not null"))
+
+
+def latest_rows(versions: DataFrame) -> DataFrame:
+    """The rows that remain: per table and id the version with the largest ``xid``, then ``seq``, unless it is a delete."""
+    last = versions.groupBy("table_name", "id").agg(F.max_by(F.struct("deleted", "data", "xid", "seq"), F.struct("xid", "seq")).alias("_last"))
+    return last.where("not _last.deleted").select("table_name", "id", "_last.xid", "_last.seq", "_last.data")
+
+
 def keep_upserts(changes: DataFrame, types: Sequence[str] = UPSERT_TYPES) -> DataFrame:
     """Changes that insert or update rows (bootstrap inserts included)."""
     return changes.where(F.col("type").isin(list(types)))

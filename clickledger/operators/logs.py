@@ -79,19 +79,19 @@ def _valid_log(log: Column, value: Column) -> Column:
             & F.coalesce(log["page"].isNotNull() | log["start"].isNotNull(), F.lit(False)))
 
 
-def tag_logs(raw: DataFrame) -> DataFrame:
-    """``seq, value`` messages with ``_valid`` and the parsed fields (null when invalid).
+def tag_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``seq, value`` messages with ``_valid`` and the parsed fields (null when invalid), and the columns to ``keep``.
 
     The parsed record is unnested with a one-element ``inline``.  A later
     filter on ``_valid`` cannot be pushed below a generator, so each message
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
     """
-    parsed = raw.select("seq", "value", F.from_json("value", _PARSED_SCHEMA).alias("_log"))
+    parsed = raw.select("seq", "value", *keep, F.from_json("value", _PARSED_SCHEMA).alias("_log"))
     valid = _valid_log(F.col("_log"), F.col("value"))
     record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in LOG_COLUMNS[1:]])
-    unnested = parsed.select("seq", "value", F.inline(F.array(record)))
-    return unnested.select("seq", "value", "_valid",
+    unnested = parsed.select("seq", "value", *keep, F.inline(F.array(record)))
+    return unnested.select("seq", "value", *keep, "_valid",
                            *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in LOG_COLUMNS[1:]])
 
 
@@ -122,23 +122,13 @@ def device_firsts(logs: DataFrame) -> DataFrame:
     return first.select("mid", "_f.first_seq", "_f.first_ts", "_f.first_claim")
 
 
-def combine_firsts(firsts: DataFrame) -> DataFrame:
-    """Merge several first-message rows per device into one (the smallest ``seq`` wins).
-
-    Idempotent and order-free, so device state can be merged batch by batch.
-    """
-    return (firsts.groupBy("mid")
-            .agg(F.min_by(F.struct("first_seq", "first_ts", "first_claim"), "first_seq").alias("_f"))
-            .select("mid", "_f.first_seq", "_f.first_ts", "_f.first_claim"))
-
-
 def _anchors(firsts: DataFrame) -> DataFrame:
-    anchor = F.when(F.col("first_claim") == "1", F.col("first_ts")).otherwise(F.col("first_ts") - ONE_DAY_MS)
+    anchor = F.when(F.col("first_claim") == "1", F.col("first_ts")).otherwise(F.try_subtract("first_ts", F.lit(ONE_DAY_MS)))
     return firsts.select(F.col("mid").alias("_mid"), F.col("first_seq").alias("_first_seq"), anchor.alias("_anchor"))
 
 
 def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS,
-                  firsts: DataFrame | None = None, day_column: str | None = None) -> DataFrame:
+                  day_column: str | None = None) -> DataFrame:
     """Add ``is_new`` (repaired) next to the claimed ``common.is_new``.
 
     Per device, in ``seq`` order, the first message fixes an anchor: its
@@ -146,24 +136,22 @@ def repair_is_new(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFF
     message claiming ``'1'`` becomes ``'0'`` when its time differs from the
     anchor: to the millisecond with ``grain="ms"``, or by UTC+8 calendar date
     with ``grain="day"``.  Other values, including null and blank, pass
-    unchanged; no row is dropped.  ``firsts`` may supply the devices' first
-    messages (from state kept across micro-batches); by default they come
-    from ``logs`` itself.  ``day_column`` adds the day-grain repair under that
+    unchanged; no row is dropped.  ``day_column`` adds the day-grain repair under that
     name as well, from the same join.
     """
     if grain not in ("ms", "day"):
         raise ValueError("grain must be 'ms' or 'day'")
-    anchors = _anchors(device_firsts(logs) if firsts is None else firsts)
+    anchors = _anchors(device_firsts(logs))
     # Rows without a device (quarantined messages passed through) get a key of
     # their own, so they spread over tasks instead of sharing the null key.
     own_key = F.concat(F.lit("\u0000"), F.col("seq").cast("string"))
     joined = logs.withColumn("_mid", F.coalesce(F.col("common.mid"), own_key)).join(anchors, on="_mid", how="left")
     claim = F.col("common.is_new")
-    by_ms = F.col("ts") != F.col("_anchor")
-    by_day = local_day(F.col("ts"), offset_ms) != local_day(F.col("_anchor"), offset_ms)
+    by_ms = ~F.col("ts").eqNullSafe(F.col("_anchor"))  # null: a day before the earliest time there is
+    by_day = ~local_day(F.col("ts"), offset_ms).eqNullSafe(local_day(F.col("_anchor"), offset_ms))
 
     def repaired(differs):
-        return (F.when((claim == "1") & (F.col("seq") != F.col("_first_seq")) & F.coalesce(differs, F.lit(False)),
+        return (F.when((claim == "1") & (F.col("seq") != F.col("_first_seq")) & differs,
                        F.lit("0")).otherwise(claim))
 
     out = joined.withColumn("is_new", repaired(by_ms if grain == "ms" else by_day))
@@ -228,16 +216,21 @@ PAGE_LOG_COLUMNS = ["seq", "mid", "uid", "vc", "ch", "ar", "ba", "md", "os", "is
                     "page_id", "last_page_id", "item", "item_type", "during_time", "ts"]
 
 
-def page_logs(logs: DataFrame) -> DataFrame:
-    """Every non-start record as a flat page row, without error, displays and actions.
+def flat_records(logs: DataFrame) -> DataFrame:
+    """Every record as a flat row with the page columns, and whether it ``is_start``.
 
     ``is_new`` is the repaired flag when present, else the claimed one.
     """
     flag = F.col("is_new") if "is_new" in logs.columns else F.col("common.is_new").alias("is_new")
-    return _non_start(logs).select(
+    return logs.select(
         "seq", *_ctx("mid", "uid", "vc", "ch", "ar", "ba", "md", "os"), flag,
         *[F.col(f"page.{f}").alias(f) for f in ("page_id", "last_page_id", "item", "item_type", "during_time")],
-        "ts")
+        "ts", F.col("start").isNotNull().alias("is_start"))
+
+
+def page_logs(logs: DataFrame) -> DataFrame:
+    """Every non-start record as a flat page row, without error, displays and actions."""
+    return flat_records(_non_start(logs)).drop("is_start")
 
 
 ROUTES = ("dirty", "error", "start", "display", "action", "page")

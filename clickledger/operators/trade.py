@@ -142,6 +142,33 @@ def order_lines_wide(changes: DataFrame, dictionary: DataFrame, promo_key: str =
     return wide.select(*WIDE_COLUMNS, *extra)
 
 
+CURRENT_LINE_COLUMNS = [c for c in WIDE_COLUMNS if c not in ("type", "old")]
+
+
+def current_order_lines(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One wide row per order line that remains, from the latest source rows (see :func:`~clickledger.operators.changes.latest_rows`).
+
+    A line needs its order's header, and both codes must be in the dictionary.  Activity and
+    coupon are the latest ones filed under the line's ``order_id``, as in :func:`order_lines_wide`.
+    """
+    data = F.col("data")
+
+    def table(name: str) -> DataFrame:
+        return rows.where(F.col("table_name") == name)
+
+    def promotion(name: str, attributes: list[str]) -> DataFrame:
+        filed = table(name).where(data["order_detail_id"].isNotNull()).groupBy(data["order_detail_id"].alias(f"_{name}"))
+        last = filed.agg(F.max_by(F.struct("id", *[data[a].alias(a) for a in attributes]), F.struct("xid", "seq")).alias("_last"))
+        return last.select(f"_{name}", F.col("_last.id").alias(f"{name}_id"), *[f"_last.{a}" for a in attributes])
+
+    lines = lookup(table("order_detail").select(*[data[c].alias(c) for c in ORDER_DETAIL_KEYS]), dictionary, "source_type", "source_type_name")
+    headers = table("order_info").select(F.col("id").alias("_header"), *[data[c].alias(c) for c in HEADER_WIDE_KEYS])
+    wide = lines.join(lookup(headers, dictionary, "order_status", "order_status_name"), F.col("order_id") == F.col("_header"))
+    for name, attributes in (("order_detail_activity", ["activity_id", "activity_rule_id"]), ("order_detail_coupon", ["coupon_id", "coupon_use_id"])):
+        wide = wide.join(promotion(name, attributes), F.col("order_id") == F.col(f"_{name}"), "left")
+    return wide.select(*CURRENT_LINE_COLUMNS)
+
+
 def line_facts(wide: DataFrame) -> DataFrame:
     """The 18 order-line fact columns of wide rows (``source_type`` as ``source_type_id``)."""
     return wide.select(*[F.col("source_type").alias(c) if c == "source_type_id" else F.col(c)

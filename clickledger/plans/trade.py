@@ -6,16 +6,21 @@ checked) under ``data_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.calendar import epoch_seconds_local_day, timestamp_local_day, utc_text_local_day
 from clickledger.operators import changes as C
 from clickledger.operators import trade as T
-from clickledger.session import materialize
+from clickledger.session import materialize, scratch_subdir
+from clickledger.sources.streams import replay_table
 from clickledger.sources.tables import read_dictionary, read_topic
+from clickledger.streaming.order_edits import read_current_lines, start_current_lines, start_named_facts
 
 DB_CHANGES = "db_changes"
+ORDER_EDITS = "order_edits"
 
 
 def raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +258,22 @@ def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFram
     return (inserts.withColumn("day", timestamp_local_day("create_time"))
             .groupBy("day", "province_id")
             .agg(F.least(F.approx_count_distinct("user_id", 0.02), F.count(F.lit(1))).alias("buyers_est")))
+
+
+def order_retract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as they are after all corrections, moves and deletions in ``order_edits``.
+
+    A stream keeps them in a keyed changelog under the session's shared checkpoint folder; the
+    result is what the changelog leaves.
+    """
+    root = scratch_subdir(spark, f"current_lines/{uuid.uuid4().hex}")
+    start_current_lines(replay_table(spark, data_dir, ORDER_EDITS), dictionary(spark, data_dir), root, f"{root}/checkpoint",
+                        available_now=True).awaitTermination()
+    return read_current_lines(spark, root)
+
+
+def dictionary_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and headers of ``order_edits`` with their code's name as it stood on arrival, named by a stream."""
+    root = scratch_subdir(spark, f"named_facts/{uuid.uuid4().hex}")
+    start_named_facts(replay_table(spark, data_dir, ORDER_EDITS), root, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/facts").drop("batch")

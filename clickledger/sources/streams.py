@@ -38,3 +38,9 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, servers:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).select("seq", "value")
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored topic table as a streaming DataFrame of ``seq, value``, all of it in the first batch."""
+    # A pattern, because a plain path to a single file cannot be streamed; a folder of files matches too.
+    return spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]").select("seq", "value")

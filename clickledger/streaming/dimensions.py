@@ -1,10 +1,8 @@
-"""Streaming dimension maintenance: one merge per micro-batch.
+"""Streaming dimension maintenance.
 
-Before each batch the current rules are recomputed from the rule table, so a
-rule change applies from the next batch on; missing tables are created; the
-batch's routed rows are merged into the store.  The query's checkpoint
-records which batches finished, and the store skips a batch it has already
-applied, so a restart neither loses nor repeats work.
+Before each micro-batch the current rules are computed anew from the rule table, so a rule
+change applies from the next batch on.  The batch's routed rows are appended to the dimension
+log under the batch's number, which a restart repeats, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -12,34 +10,52 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators import changes as C
 from clickledger.operators import dimensions as D
-from clickledger.sinks.dimension_store import DimensionStore
+from clickledger.sinks.dimension_log import DimensionLog
+from clickledger.streaming.visitors import start_stream
 
 
-def dimension_batch(store: DimensionStore, load_rules: Callable[[], DataFrame]):
-    """The ``foreachBatch`` function: rules first, then create, merge and publish."""
+def start_dimension_stream(changes: DataFrame, load_rules: Callable[[], DataFrame], log: DimensionLog,
+                           checkpoint: str, **trigger) -> StreamingQuery:
+    """Start the stream over a streaming DataFrame of change messages (``seq, value``).
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    ``load_rules`` returns the messages of the rule topic that are there by now.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
         rules = D.current_rules(D.parse_rule_changes(load_rules()))
-        specs = D.table_specs(rules)
-        store.ensure_tables(specs)
-        routed = D.route_dimensions(C.keep_upserts(C.parse_changes(batch.select("seq", "value"))), rules)
-        if store.apply(routed, batch_id):
-            touched = [r.sink_table for r in routed.select("sink_table").distinct().collect()]
-            store.publish(specs, touched)
-            store.finish(batch_id)
-
-    return run
-
-
-def start_dimension_stream(spark: SparkSession, changes: DataFrame, load_rules: Callable[[], DataFrame],
-                           store: DimensionStore, checkpoint: str, available_now: bool = False,
-                           interval: str = "10 seconds") -> StreamingQuery:
-    """Start the stream over a streaming DataFrame of change messages (``seq, value``)."""
-    writer = (changes.writeStream.foreachBatch(dimension_batch(store, load_rules))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+        log.append(D.route_dimensions(C.keep_upserts(C.parse_changes(batch)), rules), D.table_specs(rules), batch_id)
+
+    return start_stream(changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), changes, **trigger)
+
+
+def write_rule_snapshot(snapshot: DataFrame, target: str) -> None:
+    """Store the rule table's present rows (the five rule fields) as the first events of a feed."""
+    none = snapshot.sparkSession.createDataFrame([], f"seq long, {D.RULE_CHANGE_SCHEMA.simpleString()[7:-1]}")
+    D.rule_events(snapshot, none).write.mode("overwrite").parquet(f"{target}/batch=-1")
+
+
+def start_rule_feed(changes: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append the changes of the rule table to the feed under ``target``, numbered on from what it holds.
+
+    ``changes`` is a streaming DataFrame of rule messages (``seq, value``).  A restart goes on
+    where the stream stopped and never reads the snapshot again.
+    """
+    spark = changes.sparkSession
+    none = spark.createDataFrame([], D.RULE_SCHEMA)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        held = read_rule_feed(spark, target).where(F.col("batch") < batch_id).agg(F.max("event_no")).first()[0] or 0
+        events = D.rule_events(none, D.parse_rule_changes(batch))
+        events.withColumn("event_no", F.col("event_no") + held).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return start_stream(changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), changes, **trigger)
+
+
+def read_rule_feed(spark: SparkSession, target: str) -> DataFrame:
+    """``event_no, op, before, after, batch``; with ``event_no`` as ``seq`` it gives the current rules."""
+    return spark.read.parquet(target)

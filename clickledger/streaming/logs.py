@@ -1,16 +1,14 @@
 """Structured Streaming forms of the log jobs.
 
-``start_log_split`` reads the log topic as a stream and writes each route to
-its own folder per micro-batch.  The new-visitor repair needs each device's
-first message across all batches; it is kept in a keyed state table
-(:class:`clickledger.sinks.state.KeyedStateTable`) merged before the batch is
-routed.  A batch writes to ``batch=<id>/route=<name>/`` with overwrite, and
-the state merge is idempotent, so a batch re-run after a failure or restart
-produces the same files: no loss and no duplicates.
-
-``keyword_window_stream`` is the search-keyword summary as a watermarked
-streaming aggregation (append mode: a window is emitted once the watermark
-passes its end; rows later than that are dropped).
+``start_log_split`` reads the log topic as a stream and writes each route to its own folder per
+micro-batch.  The new-visitor repair keeps each device's anchor in the query's state.  A batch
+writes to ``batch=<id>/route=<name>/`` with overwrite, so a batch re-run after a failure
+produces the same files: no loss and no duplicates.  ``start_page_records`` stores only the page
+records, as a table that the summaries read as a stream.
+
+``keyword_window_stream`` is the search-keyword summary as a watermarked streaming aggregation
+(append mode: a window is emitted once the watermark passes its end; rows later than that are
+dropped).
 """
 
 from __future__ import annotations
@@ -24,34 +22,22 @@ from pyspark.sql.streaming import StreamingQuery
 from clickledger.operators import keywords as K
 from clickledger.operators import logs as L
 from clickledger.operators import traffic as TR
-from clickledger.sinks.state import KeyedStateTable
+from clickledger.streaming.visitors import repair_is_new_stream, start_stream
 
 
-def log_split_batch(device_state: KeyedStateTable, target: str, grain: str = "ms"):
-    """The ``foreachBatch`` function of the streaming log split."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("seq", "value").persist()
-        try:
-            tagged = L.tag_logs(batch)
-            firsts = device_state.merge(L.device_firsts(tagged.where("_valid")), L.combine_firsts)
-            routed = L.routed_records(L.repair_is_new(tagged, grain, firsts=firsts))
-            (routed.write.mode("overwrite").partitionBy("route")
-             .parquet(os.path.join(target, f"batch={batch_id}")))
-        finally:
-            batch.unpersist()
-
-    return run
+def start_log_split(logs: DataFrame, target: str, checkpoint: str, grain: str = "ms", **trigger) -> StreamingQuery:
+    """Start the log split over a streaming DataFrame of messages (``seq, value``)."""
+    tagged = L.tag_logs(logs)
+    claims = tagged.where("_valid").select("seq", "value", F.col("common.mid").alias("mid"), F.col("common.is_new").alias("is_new"), "ts")
+    repaired = repair_is_new_stream(claims, grain).select("seq", "value", "is_new")
+    dirty = tagged.where(~F.col("_valid")).select("seq", "value", F.lit(None).cast("string").alias("is_new"))
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        routed = L.routed_records(L.tag_logs(batch, keep=("is_new",)))
+        routed.write.mode("overwrite").partitionBy("route").parquet(os.path.join(target, f"batch={batch_id}"))
 
-def start_log_split(spark: SparkSession, logs: DataFrame, target: str, state_dir: str, checkpoint: str,
-                    grain: str = "ms", available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Start the log split over a streaming DataFrame of messages (``seq, value``)."""
-    state = KeyedStateTable(spark, os.path.join(state_dir, "device_firsts"), ["mid"])
-    writer = (logs.writeStream.foreachBatch(log_split_batch(state, target, grain))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    rows = repaired.union(dirty)
+    return start_stream(rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), rows, **trigger)
 
 
 def read_routes(spark: SparkSession, target: str) -> DataFrame:
@@ -59,6 +45,14 @@ def read_routes(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select("route", "seq", "idx", "payload", "batch")
 
 
+def start_page_records(logs: DataFrame, target: str, checkpoint: str, grain: str = "ms", **trigger) -> StreamingQuery:
+    """Append the page records of a stream of messages, with the new-visitor flag repaired, to Parquet files, each once."""
+    records = L.flat_records(L.parse_logs(logs))
+    pages = repair_is_new_stream(records, grain).where(~F.col("is_start")).select(*L.PAGE_LOG_COLUMNS)
+    writer = pages.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    return start_stream(writer, pages, **trigger)
+
+
 def keyword_window_stream(logs: DataFrame, size_ms: int = 10_000, watermark_ms: int = 5_000) -> DataFrame:
     """Occurrences of each search word per window over a stream of messages."""
     pages = L.page_logs(L.parse_logs(logs))

@@ -1,120 +1,46 @@
-"""The traffic summary as a stream over page records.
-
-Page measures come straight from the page rows.  Unique visits and bounces
-need per-device state; Spark allows one ``applyInPandasWithState`` per
-query, so one operator keeps both (the previous entry time and the bounce
-buffer) and emits visit and bounce measure rows.  Each micro-batch adds its
-window sums to the summary table as its own partition ``batch=<id>``,
-written with overwrite; the summary is the sum over all partitions.  A batch
-re-run after a failure replaces its own partition, so a restart neither
-loses nor double-counts rows, and a bounce decided long after its window
-closed is still counted.
+"""The traffic and page-visitor summaries as streams over page records.
+
+Unique visits and bounces keep per-device state (:mod:`clickledger.streaming.visitors`); page
+measures need none.  Each micro-batch adds its window sums to the summary table as its own
+partition ``batch=<id>``, written with overwrite; the summary is the sum over all partitions.
+A batch re-run after a failure replaces its own partition, so a restart neither loses nor
+double-counts rows, and a bounce decided long after its window closed is still counted.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickledger.functions.calendar import DAY_MS
 from clickledger.operators import traffic as TR
-from clickledger.streaming.visitors import (
-    _BUFFER_FIELDS,
-    _batch,
-    _buffer,
-    _pack,
-    decide_bounces,
-    keep_new_times,
-    with_entry_flag,
-)
-
-MEASURE_SCHEMA = ("source string, seq long, vc string, ch string, ar string, is_new string, uv long, sv long, "
-                  "pv long, dur long, uj long, ts long")
-_STATE = ("prev_ts long, rows array<struct<seq:long, ts:long, entry:boolean, vc:string, ch:string, ar:string, "
-          "is_new:string>>")
-_OUT = ["source", "seq", "vc", "ch", "ar", "is_new", "uv", "sv", "pv", "dur", "uj", "ts"]
-
-
-def visitor_measure_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
-    """Visit and bounce measure rows of a stream of page records, one state per device."""
-
-    def step(key, pdfs, state: GroupState):
-        prev_ts, stored = (state.get[0], state.get[1]) if state.exists else (None, None)
-        new = _batch(pdfs)
-        out = []
-        if not new.empty:
-            entries = new[new["entry"]].sort_values("seq", kind="stable")
-            if len(entries):
-                visits = entries[keep_new_times(entries, prev_ts)]
-                out.append(visits.assign(source="visit", uv=1, uj=0))
-                prev_ts = int(entries["ts"].iloc[-1])
-        old = _buffer(stored)
-        rows = pd.concat([old, new[_BUFFER_FIELDS]], ignore_index=True) if not new.empty else old
-        bounced, kept, deadline = decide_bounces(rows, state.getCurrentWatermarkMs(), within_ms)
-        out.append(bounced.assign(source="bounce", uv=0, uj=1))
-        if kept.empty and prev_ts is None:
-            state.remove()
-        else:
-            state.update((prev_ts, _pack(kept)))
-            if deadline is not None:
-                state.setTimeoutTimestamp(deadline)
-        result = pd.concat(out, ignore_index=True)
-        if not result.empty:
-            yield result.assign(mid=key[0], sv=0, pv=0, dur=0)[_OUT]
-
-    flagged = with_entry_flag(pages, delay_ms)
-    return flagged.groupBy("mid").applyInPandasWithState(step, MEASURE_SCHEMA, _STATE, "append",
-                                                         GroupStateTimeout.EventTimeTimeout)
-
-
-def traffic_measure_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
-    """Measure rows (page, visit, bounce) of a stream of page records."""
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    page = pages.select(F.lit("page").alias("source"), "seq", "vc", "ch", "ar", "is_new", zero.alias("uv"),
-                        F.when(F.col("last_page_id").isNull(), one).otherwise(zero).alias("sv"), one.alias("pv"),
-                        F.coalesce(F.col("during_time"), zero).alias("dur"), zero.alias("uj"), "ts")
-    return page.unionByName(visitor_measure_stream(pages, within_ms, delay_ms))
+from clickledger.operators import visitors as V
+from clickledger.streaming.visitors import bounces_stream, first_page_views_stream, start_stream, unique_visits_stream
 
 
-def start_traffic_summary(spark: SparkSession, pages: DataFrame, target: str, checkpoint: str,
-                          size_ms: int = 10_000, within_ms: int = 10_000, delay_ms: int = 2_000,
-                          available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Start the stream; partial sums land under ``target/batch=<id>``."""
+def traffic_measure_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 2_000, ttl_ms: int | None = DAY_MS) -> DataFrame:
+    """Measure rows (page, visit, bounce) of a stream of page records."""
+    return TR.traffic_measures(pages, unique_visits_stream(V.session_entries(pages), ttl_ms), bounces_stream(pages, within_ms, delay_ms))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        TR.traffic_partials(batch, size_ms).write.mode("overwrite").parquet(
-            os.path.join(target, f"batch={batch_id}"))
 
-    writer = (traffic_measure_stream(pages, within_ms, delay_ms).writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def _start_sums(sums, rows: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sums(batch).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
+    return start_stream(rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), rows, **trigger)
 
-def start_page_view_summary(spark: SparkSession, pages: DataFrame, target: str, checkpoint: str,
-                            size_ms: int = 10_000, available_now: bool = False,
-                            interval: str = "10 seconds") -> StreamingQuery:
-    """First home and product-detail views of the day per window, as a stream.
 
-    The per-device, per-page day lives in the query's state; each batch's
-    window counts land in ``target/batch=<id>`` (overwritten on a re-run).
-    """
-    from clickledger.streaming.visitors import first_page_views_stream
+def start_traffic_summary(pages: DataFrame, target: str, checkpoint: str, size_ms: int = 10_000, within_ms: int = 10_000,
+                          delay_ms: int = 2_000, **trigger) -> StreamingQuery:
+    """Start the traffic summary; partial sums land under ``target/batch=<id>``."""
+    return _start_sums(lambda batch: TR.traffic_partials(batch, size_ms), traffic_measure_stream(pages, within_ms, delay_ms), target, checkpoint, **trigger)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        TR.page_visitor_partials(batch, size_ms).write.mode("overwrite").parquet(
-            os.path.join(target, f"batch={batch_id}"))
 
-    writer = (first_page_views_stream(pages).writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def start_page_view_summary(pages: DataFrame, target: str, checkpoint: str, size_ms: int = 10_000, **trigger) -> StreamingQuery:
+    """Start the count of first home and product-detail views of the day per window."""
+    return _start_sums(lambda batch: TR.page_visitor_partials(batch, size_ms), first_page_views_stream(pages), target, checkpoint, **trigger)
 
 
 def read_page_view_summary(spark: SparkSession, target: str, size_ms: int = 10_000) -> DataFrame:
@@ -125,8 +51,3 @@ def read_page_view_summary(spark: SparkSession, target: str, size_ms: int = 10_0
 def read_traffic_summary(spark: SparkSession, target: str, size_ms: int = 10_000) -> DataFrame:
     """The summary rows: the partial sums of all batches added up."""
     return TR.combine_traffic_partials(spark.read.parquet(target).drop("batch"), size_ms)
-
-
-# Functions of this module run inside Python tasks; ship them by value so the
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,179 +1,216 @@
 """Per-device visitor rules on streams, with state kept in Spark's state store.
 
 Each operator takes a streaming DataFrame of page records (the columns of
-:func:`clickledger.operators.logs.page_logs`) and keeps per-key state across
-micro-batches with ``applyInPandasWithState``; the query's checkpoint holds
-the state, so a restart continues where it stopped.  Inside a micro-batch a
-key's rows are sorted before the rule is applied, as rows of one batch
-arrive in no particular order.
-
-* :func:`unique_visits_stream`: entries whose ``ts`` differs from the device's
-  previous entry (by ``seq``); state is the previous entry's ``ts``.
-* :func:`first_page_views_stream`: views whose UTC+8 day differs from the
-  previous view of the same device and page; state is that day.
-* :func:`bounces_stream`: entries not followed within ``within_ms`` by another
-  page of the session.  An entry is decided only once the watermark passes
-  ``ts + within_ms``; until then the device's recent rows stay buffered and an
-  event-time timer fires for silent devices.
-
-``ttl_ms`` drops a key's state after that long without new rows (one day
-from the last write is the usual setting).  It uses processing-time
-timeouts, which only a continuously triggered query can fire; with an
-available-now trigger leave it unset, or the query keeps running timeout-only
-batches.
+:func:`clickledger.operators.logs.page_logs`, or those it names) and keeps per-key state with
+``transformWithState``; the query's checkpoint holds the state, so a restart continues
+where it stopped.
+
+* :func:`repair_is_new_stream`: each device's anchor, set by its first record and kept for good.
+* :func:`unique_visits_stream`: entries whose ``ts`` differs from the device's previous entry
+  (by ``seq``).  The previous time expires a day of clock time after it was written.
+* :func:`first_page_views_stream`: views whose UTC+8 day differs from the previous view of the
+  same device and page, with the same expiry.
+* :func:`bounces_stream`: entries not followed within ``within_ms`` by another page of the
+  session.  Rows are appended to a list; an event-time timer decides an entry once the
+  watermark passes its deadline and removes what no decision needs any more.
+
+Start the queries with :func:`start_stream`, which chooses the state store they need.
 """
 
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from clickledger.functions.calendar import LOCAL_OFFSET_MS, local_day
+from clickledger.functions.calendar import DAY_MS, LOCAL_OFFSET_MS, local_day
 
 VISIT_SCHEMA = "seq long, mid string, vc string, ch string, ar string, is_new string, ts long"
 VISIT_COLUMNS = ["seq", "mid", "vc", "ch", "ar", "is_new", "ts"]
+# Event times beyond the years 1 to 9999 count as their ends, so that no time is out of a timestamp's range.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+def start_stream(writer: DataStreamWriter, frame: DataFrame, available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Start a query over ``frame`` with the settings that its state needs.
 
+    With ``available_now`` it ends when it has read what is there.  State that expires by the
+    clock would ask for further batches for ever, so such a run has none without data.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if available_now:
+        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    conf = frame.sparkSession.conf
+    before = {name: conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        conf.set(name, value)
+    try:  # a query keeps the settings that it was started with
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
-def _timeout(ttl_ms):
-    return GroupStateTimeout.ProcessingTimeTimeout if ttl_ms else GroupStateTimeout.NoTimeout
 
+def event_time(ts_ms: Column) -> Column:
+    return F.timestamp_millis(F.least(F.greatest(ts_ms, F.lit(FIRST_MS)), F.lit(LAST_MS)))
 
-def keep_new_times(rows: pd.DataFrame, prev_ts) -> pd.Series:
-    """Entries (sorted by ``seq``) whose ``ts`` differs from the previous entry's."""
-    prev = rows["ts"].shift(1)
-    if prev_ts is not None and len(prev):
-        prev.iloc[0] = prev_ts
-    return prev.isna() | (rows["ts"] != prev)
 
+def _whole(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's rows of one micro-batch, by ``seq``: they arrive in no particular order."""
+    return pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
 
-def unique_visits_stream(entries: DataFrame, ttl_ms: int | None = None) -> DataFrame:
-    """Session entries that do not repeat the previous entry time of their device."""
 
-    def step(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _batch(pdfs)
-        if rows.empty:
-            return
-        rows = rows.sort_values("seq", kind="stable")
-        keep = keep_new_times(rows, state.get[0] if state.exists else None)
-        state.update((int(rows["ts"].iloc[-1]),))
-        if ttl_ms:
-            state.setTimeoutDuration(ttl_ms)
-        yield rows.loc[keep, VISIT_COLUMNS]
-
-    return (entries.select(*VISIT_COLUMNS).groupBy("mid")
-            .applyInPandasWithState(step, VISIT_SCHEMA, "prev_ts long", "append", _timeout(ttl_ms)))
-
-
-def first_page_views_stream(pages: DataFrame, ids=("home", "good_detail"), ttl_ms: int | None = None,
-                            offset_ms: int = LOCAL_OFFSET_MS) -> DataFrame:
-    """First view of each device, page and UTC+8 day, as the previous-day rule decides."""
+class _NewVisitors(StatefulProcessor):
+    """Turns a false claim ``is_new = '1'`` into ``'0'``."""
+
+    def __init__(self, grain: str, offset_ms: int):
+        self.unit, self.offset = (DAY_MS, offset_ms) if grain == "day" else (1, 0)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.anchor = handle.getValueState("anchor", "time long")
 
-    def step(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _batch(pdfs)
-        if rows.empty:
-            return
-        rows = rows.sort_values("seq", kind="stable")
-        prev = rows["day_n"].shift(1)
-        if state.exists:
-            prev.iloc[0] = state.get[0]
-        keep = prev.isna() | (rows["day_n"] != prev)
-        state.update((int(rows["day_n"].iloc[-1]),))
-        if ttl_ms:
-            state.setTimeoutDuration(ttl_ms)
-        yield rows.loc[keep, ["seq", "mid", "page_id", "ts", "day_n"]]
-
-    views = (pages.where(F.col("page_id").isin(list(ids)))
-             .select("seq", "mid", "page_id", "ts", F.unix_date(local_day(F.col("ts"), offset_ms)).alias("day_n")))
-    out = views.groupBy("mid", "page_id").applyInPandasWithState(
-        step, "seq long, mid string, page_id string, ts long, day_n int", "last_day int", "append",
-        _timeout(ttl_ms))
-    return out.select("seq", "mid", "page_id", "ts", F.date_from_unix_date("day_n").alias("day"))
-
-
-_BUFFER_FIELDS = ["seq", "ts", "entry", "vc", "ch", "ar", "is_new"]
-_BUFFER_STATE = ("rows array<struct<seq:long, ts:long, entry:boolean, vc:string, ch:string, ar:string, "
-                 "is_new:string>>")
-
-
-def decide_bounces(rows: pd.DataFrame, wm: int, within_ms: int):
-    """Decide the buffered entries whose deadline the watermark has passed.
-
-    ``rows`` is the device's buffer plus new rows.  Returns the bounced
-    entries, the rows to keep buffered, and the next deadline (or None).
-    An entry is due once ``ts + within_ms <= wm``: any row still to come is
-    then at least ``within_ms`` later, so the decision is final.
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        if not self.anchor.exists():
+            whole = _whole(rows)
+            first, ts, claim = whole[["seq", "ts", "is_new"]].iloc[0]
+            anchor = int(ts) if claim == "1" else int(ts) - DAY_MS
+            self.anchor.update(((anchor + self.offset) // self.unit if anchor >= -2**63 else None,))
+            rows = [whole]
+        anchor = self.anchor.get()[0]
+        for frame in rows:
+            differs = np.array([(t + self.offset) // self.unit != anchor for t in frame["ts"].tolist()], bool)
+            false_claim = (frame["is_new"] == "1") & differs & (frame["seq"] != first)
+            yield frame.assign(is_new=frame["is_new"].mask(false_claim, "0"))
+
+    def close(self) -> None:
+        pass
+
+
+def repair_is_new_stream(logs: DataFrame, grain: str = "ms", offset_ms: int = LOCAL_OFFSET_MS) -> DataFrame:
+    """``logs`` (with ``mid``, ``seq``, ``ts`` and ``is_new`` among flat columns) with the new-visitor flag repaired.
+
+    All records of a device must pass here, app starts included, as its first one sets the anchor.
     """
-    rows = rows.sort_values(["ts", "seq"], kind="stable").reset_index(drop=True)
-    nxt_ts = rows["ts"].shift(-1)
-    next_is_entry = rows["entry"].shift(-1).fillna(False).astype(bool)
-    due = rows["entry"] & (rows["ts"] + within_ms <= wm)
-    bounce = due & (nxt_ts.isna() | (nxt_ts - rows["ts"] >= within_ms) | next_is_entry)
-    undecided = rows["entry"] & ~due
-    # Rows before the watermark can only follow entries still undecided.
-    keep_from = min(rows.loc[undecided, "ts"].min() if undecided.any() else wm, wm)
-    kept = rows[(rows["ts"] >= keep_from) & ~due]
-    deadline = int(rows.loc[undecided, "ts"].min()) + within_ms if undecided.any() else None
-    return rows.loc[bounce], kept, deadline
+    return logs.groupBy("mid").transformWithStateInPandas(_NewVisitors(grain, offset_ms), logs.schema, "Append", "None")
 
 
-def _buffer(state_rows) -> pd.DataFrame:
-    return pd.DataFrame([tuple(r) for r in state_rows or []], columns=_BUFFER_FIELDS)
+class _Changes(StatefulProcessor):
+    """Keeps rows whose ``value`` differs from the key's row before; a first row always counts."""
 
+    def __init__(self, columns: list[str], ttl_ms: int | None):
+        self.columns, self.ttl_ms = columns, ttl_ms
 
-def _pack(kept: pd.DataFrame):
-    return [tuple(r) for r in kept[_BUFFER_FIELDS].itertuples(index=False, name=None)]
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "value long", self.ttl_ms)
 
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        whole = _whole(rows)
+        values = whole["value"].astype(object).where(whole["value"].notna(), None).tolist()
+        before = [self.last.get()[0] if self.last.exists() else "none", *values[:-1]]
+        self.last.update((None if values[-1] is None else int(values[-1]),))
+        yield whole.loc[[a != b for a, b in zip(values, before)], self.columns]
 
-def with_entry_flag(pages: DataFrame, delay_ms: int) -> DataFrame:
-    """Page rows with an event-time watermark and the ``entry`` flag."""
-    return (pages.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", f"{delay_ms} milliseconds")
-            .select("mid", "_et", "seq", "ts", F.col("last_page_id").isNull().alias("entry"),
-                    "vc", "ch", "ar", "is_new"))
+    def close(self) -> None:
+        pass
+
+
+def _changes(rows: DataFrame, keys: list[str], columns: list[str], ttl_ms: int | None) -> DataFrame:
+    schema = T.StructType([rows.schema[c] for c in columns])
+    return rows.groupBy(*keys).transformWithStateInPandas(_Changes(columns, ttl_ms), schema, "Append", "ProcessingTime" if ttl_ms else "None")
+
+
+def unique_visits_stream(entries: DataFrame, ttl_ms: int | None = DAY_MS) -> DataFrame:
+    """Session entries that do not repeat the previous entry time of their device."""
+    return _changes(entries.select(*VISIT_COLUMNS, F.col("ts").alias("value")), ["mid"], VISIT_COLUMNS, ttl_ms)
+
+
+def first_page_views_stream(pages: DataFrame, ids=("home", "good_detail"), ttl_ms: int | None = DAY_MS,
+                            offset_ms: int = LOCAL_OFFSET_MS) -> DataFrame:
+    """First view of each device, page and UTC+8 day, as the previous-day rule decides."""
+    day = local_day(F.col("ts"), offset_ms)
+    views = pages.where(F.col("page_id").isin(list(ids))).select("seq", "mid", "page_id", "ts", F.unix_date(day).cast("long").alias("value"))
+    kept = _changes(views, ["mid", "page_id"], ["seq", "mid", "page_id", "ts"], ttl_ms)
+    return kept.withColumn("day", day)
+
+
+_BUFFER = ["seq", "ts", "entry", "vc", "ch", "ar", "is_new"]
+_BUFFER_SCHEMA = "seq long, ts long, entry boolean, vc string, ch string, ar string, is_new string"
+
+
+def decide_bounces(times: list[int], entries: list[bool], watermark: int, within_ms: int) -> tuple[list[int], int]:
+    """(places of bounced entries, how many rows are due) once event time has reached ``watermark``.
+
+    ``times`` and ``entries`` describe a device's rows by ``(ts, seq)``.  A row is due when none can
+    still come within ``within_ms`` of it: its decision is final, and no later one needs it.
+    """
+    due = sum(min(max(t, FIRST_MS), LAST_MS) + within_ms <= watermark for t in times)
+    bounced = [k for k in range(due) if entries[k]
+               and (k + 1 == len(times) or entries[k + 1] or times[k + 1] - times[k] >= within_ms)]
+    return bounced, due
+
+
+class _Bounces(StatefulProcessor):
+    """Works on rows, as pandas cannot hold event times after the year 2262."""
+
+    def __init__(self, within_ms: int):
+        self.within_ms = within_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", _BUFFER_SCHEMA)
+
+    def _wake(self, held: list[tuple]) -> None:
+        """Timers at the first deadline and at the last, when nothing of these rows is needed any more."""
+        times = [row[1] for row in held]
+        for time in {min(times), max(times)}:
+            self.handle.registerTimer(min(max(time, FIRST_MS), LAST_MS) + self.within_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [tuple(row[c] for c in _BUFFER) for row in rows]
+        self.waiting.appendList(new)
+        self._wake(new)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        held = sorted((tuple(r) for r in self.waiting.get()), key=lambda r: (r[1], r[0])) if self.waiting.exists() else []
+        bounced, due = decide_bounces([r[1] for r in held], [r[2] for r in held], timerValues.getCurrentWatermarkInMs(), self.within_ms)
+        if due == len(held):
+            self.waiting.clear()
+        elif due:
+            self.waiting.put(held[due:])
+            self._wake(held[due:])
+        for k in bounced:
+            seq, ts, _, vc, ch, ar, is_new = held[k]
+            yield Row(seq=seq, mid=key[0], vc=vc, ch=ch, ar=ar, is_new=is_new, ts=ts)
+
+    def close(self) -> None:
+        pass
 
 
 def bounces_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 0) -> DataFrame:
     """Bounced session entries, decided once event time passes ``ts + within_ms``.
 
-    ``delay_ms`` is the watermark delay on ``ts``.  Rows later than the
-    watermark are dropped; every other decision equals the batch rule.
+    ``delay_ms`` is how much earlier than the latest ``ts`` a row may be and still count; rows
+    beyond it are dropped, and :func:`late_rows` tells how many.  Every other decision equals the batch rule.
     """
+    timed = (pages.withColumn("_et", event_time(F.col("ts"))).withWatermark("_et", f"{delay_ms} milliseconds")
+             .select("mid", "_et", "seq", "ts", F.col("last_page_id").isNull().alias("entry"), "vc", "ch", "ar", "is_new"))
+    return timed.groupBy("mid").transformWithState(_Bounces(within_ms), VISIT_SCHEMA, "Append", "EventTime")
+
 
-    def step(key, pdfs, state: GroupState):
-        old = _buffer(state.get[0] if state.exists else None)
-        new = _batch(pdfs)
-        rows = pd.concat([old, new[_BUFFER_FIELDS]], ignore_index=True) if not new.empty else old
-        if rows.empty:
-            state.remove()
-            return
-        out, kept, deadline = decide_bounces(rows, state.getCurrentWatermarkMs(), within_ms)
-        if kept.empty:
-            state.remove()
-        else:
-            state.update((_pack(kept),))
-            if deadline is not None:
-                state.setTimeoutTimestamp(deadline)
-        yield out.assign(mid=key[0])[VISIT_COLUMNS]
-
-    return with_entry_flag(pages, delay_ms).groupBy("mid").applyInPandasWithState(
-        step, VISIT_SCHEMA, _BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that the query's operators have dropped as too late, over the batches whose progress it still holds."""
+    return sum(operator["numRowsDroppedByWatermark"] for batch in query.recentProgress for operator in batch["stateOperators"])
 
 
 # Functions of this module run inside Python tasks; ship them by value so the

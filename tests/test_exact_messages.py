@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.jsontext import is_single_json
 from clickledger.operators import keywords, logs, traffic
 from clickledger.plans import dimensions
-from clickledger.sinks.dimension_store import DimensionStore
+from clickledger.sinks.dimension_log import DimensionLog
 
 
 def raw(spark, *values):
@@ -65,13 +65,10 @@ def test_dimension_stream_reads_a_folder_of_files(spark, sample_dir, tmp_path):
 
 
 def test_existing_dimension_tables_keep_their_columns(spark, tmp_path):
-    store = DimensionStore(spark, str(tmp_path), buckets=2)
-    specs = lambda columns: spark.createDataFrame([("dim_x", "id", columns)], "sink_table string, key_column string, columns array<string>")
-    store.ensure_tables(specs(["id", "a", "b"]))
+    log = DimensionLog(spark, str(tmp_path))
+    specs = lambda columns: spark.createDataFrame([("dim_x", columns)], "sink_table string, columns array<string>")
     routed = spark.createDataFrame([(1, "dim_x", "7", {"id": "7", "a": "1", "b": "2"})], "seq long, sink_table string, row_key string, data map<string,string>")
-    store.apply(routed, 0)
-    store.publish(specs(["id", "a"]))
-    assert [tuple(r) for r in store.read_table("dim_x").collect()] == [("7", "1", "2")]
-    assert not store.applied(0)  # a crash before publishing repeats the batch
-    store.finish(0)
-    assert store.applied(0)
+    assert log.cells().count() == 0
+    log.append(routed, specs(["id", "a", "b"]), 0)
+    log.append(routed.limit(0), specs(["id", "a"]), 1)
+    assert [tuple(r) for r in log.table("dim_x").collect()] == [("7", "1", "2")]

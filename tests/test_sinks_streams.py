@@ -10,9 +10,10 @@ from clickledger.operators import changes as C
 from clickledger.operators import dimensions as D
 from clickledger.plans import dimensions as plans
 from clickledger.sinks import files
-from clickledger.sinks.dimension_store import DimensionStore
+from clickledger.sinks.dimension_log import DimensionLog
 from clickledger.sources.tables import TOPIC_SCHEMA, read_topic
 from clickledger.streaming.dimensions import start_dimension_stream
+from clickledger.streaming.visitors import start_stream
 from helpers import change, topic
 
 
@@ -23,32 +24,24 @@ def _rule(seq, before, after):
 RULE = {"source_table": "t", "sink_table": "dim_t", "sink_columns": "id,a,b", "sink_pk": None, "sink_extend": None}
 
 
-def test_store_creates_merges_and_ignores_replays(spark):
-    root = tempfile.mkdtemp(prefix="dimstore-")
-    store = DimensionStore(spark, root, buckets=4)
-    rules = D.current_rules(D.parse_rule_changes(topic(spark, [_rule(1, None, RULE)])))
-    specs = D.table_specs(rules)
-    assert store.ensure_tables(specs) == ["dim_t"]
-    assert store.ensure_tables(specs) == []
-    assert store.read_table("dim_t").columns == ["id", "a", "b"]
-
-    def routed(msgs):
-        return D.route_dimensions(C.keep_upserts(C.parse_changes(topic(spark, msgs))), rules)
-
-    first = routed([(10, change("t", "insert", {"id": 1, "a": "x", "b": "it's"})),
-                    (11, change("t", "insert", {"id": 2, "a": "y", "b": None}))])
+def test_dimension_log_survives_repeated_and_broken_batches(spark, tmp_path):
+    log = DimensionLog(spark, str(tmp_path))
+    rules = lambda columns: D.current_rules(D.parse_rule_changes(topic(spark, [_rule(1, None, {**RULE, "sink_columns": columns})])))
+    routed = lambda msgs: D.route_dimensions(C.keep_upserts(C.parse_changes(topic(spark, msgs))), rules("id,a,b"))
+    first = routed([(10, change("t", "insert", {"id": 1, "a": "x", "b": "it's"})), (11, change("t", "insert", {"id": 2, "a": "y", "b": None}))])
     second = routed([(12, change("t", "update", {"id": 1, "a": None}, {"a": "x"}))])
-    assert store.apply(first, 0)
-    assert store.apply(second, 1)
-    store.finish(1)
-    assert not store.apply(second, 1)
-    before = oracle.spark_rows(store.cells())
-    # A restarted attempt that re-runs a batch under a new id changes nothing.
-    store.apply(first, 2)
-    assert oracle.spark_rows(store.cells()) == before
-    store.publish(specs)
-    rows = {r.id: (r.a, r.b) for r in store.read_table("dim_t").collect()}
-    assert rows == {"1": (None, "it's"), "2": ("y", None)}
+    content = lambda: {r.id: (r.a, r.b) for r in log.table("dim_t").collect()}
+
+    log.append(first, D.table_specs(rules("id,a,b")), 0)
+    log.append(second, D.table_specs(rules("id,a,b,c")), 1)
+    assert content() == {"1": (None, "it's"), "2": ("y", None)} and log.columns() == {"dim_t": ["id", "a", "b"]}
+    log.append(first, D.table_specs(rules("id,a,b")), 2)  # the same rows under another number
+    assert content() == {"1": (None, "it's"), "2": ("y", None)}
+    # A batch that stopped between its two writes leaves a definition without cells; running it again completes it.
+    D.table_specs(rules("id,a,b")).select("sink_table", "columns").write.parquet(f"{tmp_path}/definitions/batch=3")
+    assert content() == {"1": (None, "it's"), "2": ("y", None)}
+    log.append(routed([(13, change("t", "update", {"id": 2, "a": "z"}, {"a": "y"}))]), D.table_specs(rules("id,a,b")), 3)
+    assert content()["2"] == ("z", None)
 
 
 def test_dimension_stream_restart_equals_batch(spark, sample_dir):
@@ -57,21 +50,19 @@ def test_dimension_stream_restart_equals_batch(spark, sample_dir):
     raw = spark.read.parquet(os.path.join(sample_dir, "db_changes.parquet"))
     cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
     raw.where(F.col("seq") <= cut).write.parquet(os.path.join(feed, "part1"))
-    store = DimensionStore(spark, os.path.join(work, "store"))
-    ckpt = os.path.join(work, "ckpt")
+    log = DimensionLog(spark, os.path.join(work, "tables"))
 
     def run():
         stream = (spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
                   .option("maxFilesPerTrigger", 1).parquet(feed).select("seq", "value"))
-        q = start_dimension_stream(spark, stream, lambda: read_topic(spark, sample_dir, "rule_changes"), store, ckpt,
-                                   available_now=True)
-        q.awaitTermination()
+        start_dimension_stream(stream, lambda: read_topic(spark, sample_dir, "rule_changes"), log,
+                               os.path.join(work, "ckpt"), available_now=True).awaitTermination()
 
     run()
     raw.where(F.col("seq") > cut).write.parquet(os.path.join(feed, "part2"))
     run()   # restart from the checkpoint: only the new file is read
-    run()   # nothing new: the store is unchanged
-    got = oracle.spark_rows(store.cells().select("sink_table", "row_key", "column_name", "value"), True)
+    run()   # nothing new: the tables are unchanged
+    got = oracle.spark_rows(log.cells().select("sink_table", "row_key", "column_name", "value"), True)
     want = oracle.spark_rows(plans.dimension_job(spark, sample_dir), True)
     assert got == want
 
@@ -116,8 +107,7 @@ def test_log_split_stream_restart_equals_batch(spark, sample_dir):
     def run():
         stream = (spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
                   .option("maxFilesPerTrigger", 1).parquet(feed).select("seq", "value"))
-        start_log_split(spark, stream, out, os.path.join(work, "state"), os.path.join(work, "ckpt"),
-                        available_now=True).awaitTermination()
+        start_log_split(stream, out, os.path.join(work, "ckpt"), available_now=True).awaitTermination()
 
     for path, part in parts[:2]:
         part.write.parquet(path)
@@ -146,6 +136,37 @@ def test_keyword_window_stream_matches_batch_windows(spark, sample_dir):
     assert oracle.spark_rows(got) == oracle.spark_rows(batch.where(F.col("stt").isin(list(emitted))))
 
 
+def test_expiry_timers_and_late_rows(spark, tmp_path):
+    from clickledger.streaming import visitors as SV
+    schema = "seq long, mid string, vc string, ch string, ar string, is_new string, ts long, last_page_id string"
+
+    def put(part, *rows):
+        spark.createDataFrame([(seq, mid, "v", "c", "a", "0", ts, last) for seq, mid, ts, last in rows], schema).coalesce(1).write.parquet(f"{tmp_path}/in/{part}")
+
+    def run(name, frame):
+        query = SV.start_stream(frame.writeStream.format("parquet").option("path", f"{tmp_path}/{name}").option("checkpointLocation", f"{tmp_path}/{name}-ck"),
+                                frame, available_now=True)
+        query.awaitTermination()
+        return query, {r.seq for r in spark.read.parquet(f"{tmp_path}/{name}").collect()}
+
+    feed = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*")
+    put(0, (1, "a", 100_000, None), (2, "b", 100_000, None), (3, "b", 105_000, "home"))
+    assert run("kept", SV.unique_visits_stream(feed().where("last_page_id is null")))[1] == {1, 2}
+    assert run("expired", SV.unique_visits_stream(feed().where("last_page_id is null"), ttl_ms=1))[1] == {1, 2}
+    assert run("bounced", SV.bounces_stream(feed()))[1] == set()
+    put(1, (4, "a", 100_000, None), (5, "end", 900_000, "home"))
+    assert run("kept", SV.unique_visits_stream(feed().where("last_page_id is null")))[1] == {1, 2}       # the time before is still known
+    assert run("expired", SV.unique_visits_stream(feed().where("last_page_id is null"), ttl_ms=1))[1] == {1, 2, 4}
+    run("bounced", SV.bounces_stream(feed()))
+    put(2, (6, "end", 900_001, "home"))  # the first batch that runs with the moved watermark
+    assert run("bounced", SV.bounces_stream(feed()))[1] == {1, 4}
+    put(3, (7, "a", 100_000, None), (8, "b", 899_000, None), (9, "end", 900_002, "home"))
+    query, bounced = run("bounced", SV.bounces_stream(feed()))
+    assert bounced == {1, 4} and SV.late_rows(query) == 2
+    waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/bounced-ck")
+    assert {r.key.mid for r in waiting.select("key").distinct().collect()} == {"end"}  # silent devices leave no state
+
+
 def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
     """Page records of the sample written as files in arrival order, plus an
     optional later row of a device of its own that moves the watermark on."""
@@ -174,8 +195,7 @@ def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
 
 
 def _run_stream(df, name):
-    q = df.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True).start()
-    q.awaitTermination()
+    start_stream(df.writeStream.format("memory").queryName(name).outputMode("append"), df, available_now=True).awaitTermination()
     return df.sparkSession.table(name)
 
 
@@ -200,6 +220,8 @@ def test_bounce_stream_decides_after_the_deadline(spark, sample_dir):
     from clickledger.plans import logs as plans_logs
     max_ts = plans_logs.page_logs(spark, sample_dir).agg(F.max("ts")).first()[0]
     pages = _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=max_ts + delay + 20_000)
+    # The sentinel's second copy gives the stream a batch that runs with the moved watermark.
+    spark.read.parquet(os.path.join(folder, "part2")).withColumn("seq", F.lit(2 ** 62 + 1)).write.parquet(os.path.join(folder, "part3"))
     stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 1).parquet(folder))
     got = _run_stream(bounces_stream(stream, within_ms=10_000, delay_ms=delay), "bounce_stream")
@@ -249,7 +271,7 @@ def test_traffic_summary_stream_equals_batch(spark, sample_dir):
     def run():
         stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
                   .option("maxFilesPerTrigger", 1).parquet(feed))
-        start_traffic_summary(spark, stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+        start_traffic_summary(stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
                               delay_ms=delay, available_now=True).awaitTermination()
 
     run()
@@ -270,7 +292,7 @@ def test_page_view_summary_stream_equals_batch(spark, sample_dir):
     def run():
         stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
                   .option("maxFilesPerTrigger", 1).parquet(feed))
-        start_page_view_summary(spark, stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+        start_page_view_summary(stream, os.path.join(work, "out"), os.path.join(work, "ckpt"),
                                 available_now=True).awaitTermination()
 
     run()
