@@ -21,8 +21,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each line that several documents share in the first of them only."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Keep each line that several documents share in the first of them only; documents made of such lines go."""
+    return line_dedup.drop_copied_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
