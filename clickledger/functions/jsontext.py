@@ -13,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A private-use character on both sides of a quoted decimal; see decimals_as_text.
+_MARK = "\uE000"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INTEGER = r"-?[0-9]++(?![.eE])"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,3 +41,26 @@ def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object.  Never null."""
     text = _col(c)
     return is_single_json(text, parsed) & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def decimals_as_text(c: Column | str) -> Column:
+    """The JSON text with every number that has a point or an exponent as a marked string.
+
+    Parsers read such numbers as doubles, which turns ``2.10`` into ``2.1`` and ``1e3`` into
+    ``1000.0``; as strings they keep their digits.  Take the marks off with :func:`without_marks`.
+    """
+    text = _col(c)
+    passed = rf'\G((?:{_STRING}|[^"0-9-]|{_INTEGER})*+)'
+    marked = F.regexp_replace(text, passed + r"(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)", f'$1"{_MARK}$2{_MARK}"')
+    # Few messages hold such a number; the others are not searched token by token.
+    return F.when(text.rlike(r"(?:^|[:,\[])[ \t\r\n]*+-?[0-9]++[.eE]"), marked).otherwise(text)
+
+
+def is_marked(text: Column) -> Column:
+    """Whether a parsed text was a number that :func:`decimals_as_text` quoted."""
+    return text.startswith(_MARK)
+
+
+def without_marks(text: Column) -> Column:
+    """The literal digits of numbers that :func:`decimals_as_text` quoted, also inside nested JSON; other text as it is."""
+    return F.regexp_replace(text, f'"?{_MARK}"?', "")

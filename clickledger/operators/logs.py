@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.functions.calendar import LOCAL_OFFSET_MS, local_day
-from clickledger.functions.jsontext import is_json_object, is_single_json
+from clickledger.functions.jsontext import decimals_as_text, is_json_object, is_marked, is_single_json, without_marks
 
 _S = T.StringType()
 _L = T.LongType()
@@ -48,8 +48,7 @@ def _with_text_as(kind: T.DataType, schema: T.DataType) -> T.DataType:
     return kind if isinstance(schema, T.StringType) else schema
 
 
-# Text fields are read as variants, which remember whether a value was a string and
-# write numbers without an exponent (zeros at a decimal's end are lost).
+# Text fields are read as variants, which remember whether a value was a string.
 _PARSED_SCHEMA = _with_text_as(T.VariantType(), LOG_SCHEMA)
 
 LOG_COLUMNS = ["seq", "common", "start", "page", "displays", "actions", "error", "ts"]
@@ -66,15 +65,15 @@ def _as_text(parsed: Column, schema: T.DataType) -> Column:
     if isinstance(schema, T.ArrayType):
         return F.transform(parsed, lambda x: _as_text(x, schema.elementType))
     if isinstance(schema, T.MapType):
-        return F.transform_values(parsed, lambda _, v: v.cast("string"))
-    return parsed.cast("string") if isinstance(schema, T.StringType) else parsed
+        return F.transform_values(parsed, lambda _, v: without_marks(v.cast("string")))
+    return without_marks(parsed.cast("string")) if isinstance(schema, T.StringType) else parsed
 
 
 def _valid_log(log: Column, value: Column) -> Column:
     """A valid log: one JSON object, a string ``common.mid``, an integer ``ts``,
     and an object ``page`` or ``start``."""
     return (is_json_object(value)
-            & F.coalesce(F.schema_of_variant(log["common"]["mid"]) == "STRING", F.lit(False))
+            & F.coalesce((F.schema_of_variant(log["common"]["mid"]) == "STRING") & ~is_marked(log["common"]["mid"].cast("string")), F.lit(False))
             & F.coalesce(log["ts"].isNotNull(), F.lit(False))
             & F.coalesce(log["page"].isNotNull() | log["start"].isNotNull(), F.lit(False)))
 
@@ -87,7 +86,7 @@ def tag_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
     """
-    parsed = raw.select("seq", "value", *keep, F.from_json("value", _PARSED_SCHEMA).alias("_log"))
+    parsed = raw.select("seq", "value", *keep, F.from_json(decimals_as_text("value"), _PARSED_SCHEMA).alias("_log"))
     valid = _valid_log(F.col("_log"), F.col("value"))
     record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in LOG_COLUMNS[1:]])
     unnested = parsed.select("seq", "value", *keep, F.inline(F.array(record)))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.calendar import utc_text_to_timestamp
 from clickledger.operators.changes import changed_to, select_table
 from clickledger.operators.lookups import lookup
+from clickledger.operators.ordered import HOUR_MS, running_max
+from clickledger.session import materialize
 
 ORDER_DETAIL_KEYS = ["id", "order_id", "sku_id", "sku_name", "img_url", "order_price", "sku_num", "create_time",
                      "source_type", "source_id", "split_total_amount", "split_activity_amount",
@@ -288,3 +290,67 @@ def dictionary_misses(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     missing = unknown_codes(coded, dictionary, "code")
     return (missing.groupBy("table_name", "code_column", "code")
             .agg(F.count(F.lit(1)).alias("misses")))
+
+
+def reconciled_orders(changes: DataFrame, database: str = "shop") -> DataFrame:
+    """Each order's header amount against the sum of its lines: ``order_id, lines, header_amount, line_amount, verdict``.
+
+    Inserted headers and lines count once per id, by their first message.  ``verdict`` is the
+    first that holds of ``no_header``, ``no_lines``, ``differs`` and ``ok``; a header amount
+    that is no number differs, a line amount that is none adds 0.
+    """
+    data, is_line = F.col("data"), F.col("table_name") == "order_detail"
+    money = lambda name: data[name].try_cast("decimal(20,2)")
+    inserted = changes.where((F.col("database") == database) & (F.col("type") == "insert")
+                             & F.col("table_name").isin("order_info", "order_detail") & data["id"].isNotNull())
+    rows = inserted.select(
+        "seq", is_line.alias("is_line"), data["id"].alias("id"), F.when(is_line, data["order_id"]).otherwise(data["id"]).alias("order_id"),
+        F.when(is_line, money("split_total_amount")).otherwise(money("total_amount")).alias("amount"))
+    once = rows.groupBy("is_line", "id").agg(F.min_by(F.struct("order_id", "amount"), "seq").alias("_first"))
+    amount = F.col("_first.amount")
+    orders = once.where("_first.order_id is not null").groupBy(F.col("_first.order_id").alias("order_id")).agg(
+        F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("_headers"),
+        F.max(F.when(~F.col("is_line"), amount)).alias("header_amount"),
+        F.coalesce(F.sum(F.when(F.col("is_line"), amount)), F.lit(0)).cast("decimal(20,2)").alias("line_amount"))
+    verdict = (F.when(F.col("_headers") == 0, "no_header").when(F.col("lines") == 0, "no_lines")
+               .when(F.col("header_amount") == F.col("line_amount"), "ok").otherwise("differs"))
+    return orders.select("order_id", "lines", "header_amount", "line_amount", verdict.alias("verdict"))
+
+
+def product_pairs(lines: DataFrame) -> DataFrame:
+    """Products ordered together: ``sku_a, sku_b, orders_both, orders_a, orders_b, lift``.
+
+    ``lift`` says how much more often than by chance.  A product counts once per order, and each
+    pair appears once, the smaller product first.
+    """
+    baskets = materialize(lines.where("order_id is not null and sku_id is not null").select("order_id", "sku_id").distinct(), "baskets")
+    orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    one, other = baskets.withColumnRenamed("sku_id", "sku_a"), baskets.withColumnRenamed("sku_id", "sku_b")
+    both = one.join(other, "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    held = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("held"))
+    out = (both.join(held.toDF("sku_a", "orders_a"), "sku_a").join(held.toDF("sku_b", "orders_b"), "sku_b"))
+    as_double = lambda name: F.col(name).cast("double")
+    lift = as_double("orders_both") * F.lit(float(orders)) / (as_double("orders_a") * as_double("orders_b"))
+    return out.select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def attributed_orders(headers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each placed order with its buyer's last app visit at or before it.
+
+    ``headers`` come from :func:`header_versions`; an order counts once, by its first insert.  A
+    visit is a page record without a previous page.  Of visits at the same time the one with the
+    smallest ``seq`` counts.  Orders without a buyer, time or visit keep null visit columns.
+    """
+    orders = materialize(headers.where("type = 'insert' and id is not null").groupBy(F.col("id").alias("order_id"))
+                         .agg(F.min_by(F.struct("user_id", "create_time", "total_amount"), "seq").alias("_o")).select("order_id", "_o.*"), "orders")
+    visit = F.struct("ts", (-F.col("seq")).alias("_latest_first"), "mid", "ch", "vc", F.col("page_id").alias("entry_page"))
+    visits = pages.where("last_page_id is null and uid is not null").select(
+        F.col("uid").alias("user_id"), "ts", F.lit(0).alias("_is_order"), F.lit(None).cast("string").alias("order_id"), visit.alias("_visit"))
+    placed = orders.where("user_id is not null and create_time is not null").select(
+        "user_id", F.unix_millis("create_time").alias("ts"), F.lit(1).alias("_is_order"), "order_id")
+    # Visits and orders of a buyer in one line of time: the greatest visit so far is the last one.
+    moments = materialize(visits.unionByName(placed, allowMissingColumns=True), "moments")
+    found = running_max(moments, ["user_id"], ["ts", "_is_order"], "_visit", "_last", width=HOUR_MS).where("_is_order = 1")
+    return orders.join(found.select("order_id", "_last"), "order_id", "left").select(
+        "order_id", "user_id", "create_time", "total_amount", F.col("_last.ts").alias("visit_ts"),
+        *[F.col(f"_last.{c}").alias(c) for c in ("mid", "ch", "vc", "entry_page")])

@@ -13,6 +13,7 @@ from clickledger.operators import logs as L
 from clickledger.operators import visitors as V
 from clickledger.operators import keywords as K
 from clickledger.operators import traffic as TR
+from clickledger.operators.people import device_people
 from clickledger.session import materialize
 from clickledger.sources.tables import read_topic, read_words
 
@@ -199,3 +200,8 @@ def keyword_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_keyword_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent search words over the whole log (share at least 0.1%), with counts."""
     return K.frequent_words(search_keywords(spark, data_dir), support=0.001, error=0.0005)
+
+
+def device_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each device: devices that share users, directly or through others."""
+    return device_people(parsed_logs(spark, data_dir))

@@ -189,3 +189,9 @@ def sku_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
              .unionByName(lines, allowMissingColumns=True))
     return (every.where(F.col("sku_id").isNotNull() & is_calendar_day("day")).groupBy("day", "sku_id")
             .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(kind).alias(m) for m, kind in measures.items()]))
+
+
+def order_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each placed order with the buyer's last app visit before it."""
+    pages = L.page_logs(P.parsed_logs(spark, data_dir))
+    return T.attributed_orders(T.header_versions(trade.changes(spark, data_dir)), pages)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the daily log reports (view ``app_log``)."""
 
 from clickledger.plans.logs_sql import _SEARCH_WORDS, _bounce_cte, _with, local_day
-from clickledger.plans.trade_sql import _CART, PARSED_CHANGES_CTE, _wide_cte, utc_text_day
+from clickledger.plans.trade_sql import _CART, _HEADERS, _with as _with_changes, PARSED_CHANGES_CTE, _wide_cte, utc_text_day
 
 DAILY_ACTIVE_DEVICES_SQL = _with(f"""
 SELECT {local_day('ts')} AS day, vc, ch, ar, count(DISTINCT mid) AS devices, count(*) AS events
@@ -129,3 +129,14 @@ SELECT day, sku_id, CAST(sum(e) AS BIGINT) AS exposures, CAST(sum(v) AS BIGINT)
   CAST(COALESCE(sum(a), 0) AS DECIMAL(20, 2)) AS amount
 FROM every WHERE sku_id IS NOT NULL AND day BETWEEN DATE '0001-01-01' AND DATE '9999-12-31' GROUP BY day, sku_id
 """)
+
+ORDER_ATTRIBUTION_JOB_SQL = _with(f"""
+, headers AS ({_with_changes(_HEADERS + "SELECT * FROM headers")}),
+orders AS (
+  SELECT id AS order_id, user_id, create_time, total_amount FROM headers WHERE type = 'insert' AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
+)
+SELECT order_id, user_id, create_time, total_amount, p.ts AS visit_ts, p.mid, p.ch, p.vc, p.page_id AS entry_page
+FROM orders o LEFT JOIN pages p ON p.last_page_id IS NULL AND p.uid = o.user_id AND p.ts <= epoch_ms(o.create_time)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY p.ts DESC NULLS LAST, p.seq) = 1
+""")

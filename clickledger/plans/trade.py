@@ -15,6 +15,7 @@ from clickledger.functions.calendar import epoch_seconds_local_day, timestamp_lo
 from clickledger.operators import changes as C
 from clickledger.operators import trade as T
 from clickledger.session import materialize, scratch_subdir
+from clickledger.sinks.files import write_summary
 from clickledger.sources.streams import replay_table
 from clickledger.sources.tables import read_dictionary, read_topic
 from clickledger.streaming.order_edits import read_current_lines, start_current_lines, start_named_facts
@@ -260,6 +261,21 @@ def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFram
             .agg(F.least(F.approx_count_distinct("user_id", 0.02), F.count(F.lit(1))).alias("buyers_est")))
 
 
+def order_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose header amount and lines agree, and those that the feed delivered incompletely.
+
+    The latter are also written to a report of their own, in a new folder under the checkpoint folder.
+    """
+    orders = materialize(T.reconciled_orders(changes(spark, data_dir)), "reconciled-orders")
+    write_summary(orders.where("verdict <> 'ok'"), scratch_subdir(spark, f"order_differences/{uuid.uuid4().hex}"))
+    return orders
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two products are ordered together, and how much more often than by chance."""
+    return T.product_pairs(order_detail_job(spark, data_dir))
+
+
 def order_retract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines as they are after all corrections, moves and deletions in ``order_edits``.
 

@@ -344,3 +344,30 @@ ORDER_PAYMENT_JOB_SQL = _with(_wide_cte("order_id") + f"""
 SELECT payment_id, payment_type_code, payment_type_name, payment_amount, payment_ts, {_FACT_COLS}
 FROM payments JOIN facts ON paid_order = order_id AND type = 'insert'
 """)
+
+ORDER_RECONCILIATION_JOB_SQL = _with("""
+, firsts AS (
+  SELECT table_name, data['id'] AS id, arg_min(data, seq) AS data FROM changes
+  WHERE database = 'shop' AND type = 'insert' AND table_name IN ('order_info', 'order_detail') AND data['id'] IS NOT NULL
+  GROUP BY ALL
+),
+headers AS (SELECT id AS order_id, TRY_CAST(data['total_amount'] AS DECIMAL(20,2)) AS amount FROM firsts WHERE table_name = 'order_info'),
+lines AS (
+  SELECT data['order_id'] AS order_id, count(*) AS lines,
+    coalesce(sum(TRY_CAST(data['split_total_amount'] AS DECIMAL(20,2))), 0)::DECIMAL(20,2) AS amount
+  FROM firsts WHERE table_name = 'order_detail' AND data['order_id'] IS NOT NULL GROUP BY ALL
+)
+SELECT order_id, coalesce(l.lines, 0) AS lines, h.amount AS header_amount, coalesce(l.amount, 0)::DECIMAL(20,2) AS line_amount,
+  CASE WHEN h.order_id IS NULL THEN 'no_header' WHEN l.order_id IS NULL THEN 'no_lines'
+       WHEN h.amount IS NULL OR h.amount <> l.amount THEN 'differs' ELSE 'ok' END AS verdict
+FROM headers h FULL JOIN lines l USING (order_id)
+""")
+
+PRODUCT_AFFINITY_JOB_SQL = _with(_wide_cte("order_id") + """
+, baskets AS (SELECT DISTINCT order_id, sku_id FROM facts WHERE type = 'insert' AND order_id IS NOT NULL AND sku_id IS NOT NULL),
+held AS (SELECT sku_id, count(*) AS orders FROM baskets GROUP BY ALL)
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders_both, any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+  count(*) * (SELECT count(DISTINCT order_id) FROM baskets)::DOUBLE / (any_value(x.orders) * any_value(y.orders)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+JOIN held x ON x.sku_id = a.sku_id JOIN held y ON y.sku_id = b.sku_id GROUP BY ALL
+""")

@@ -39,6 +39,23 @@ def test_numbers_in_text_fields_keep_their_digits(spark):
     assert row.error == {"error_code": "2.15", "big": "12345678.95", "msg": None}
 
 
+@pytest.mark.parametrize("number", ["2.10", "1e3", "-1.50E-7", "12345678.90", "0.0", "7", "-12"])
+def test_numbers_in_text_fields_are_literal(spark, number):
+    texts = [r'say \"1.50\", then', "a:1.50,b", "\\\\" * 5_000, "[2.0]"]  # numbers inside strings stay as they are
+    text = (message(common={"mid": "m1", "vc": 0}, page={"item": 0, "page_id": "p"}, displays=[{"order": 0}, {"order": 0}])
+            .replace(": 0", f" : {number}").replace("{", '{"t": ["' + '", "'.join(texts) + '"],', 1))
+    row = logs.parse_logs(raw(spark, text)).first()
+    assert (row.common.vc, row.page["item"], row.displays, row.ts) == (number, number, [{"order": number}] * 2, 1000)
+
+
+def test_decimals_do_not_make_messages_valid(spark):
+    bad = [message(common={"mid": 2.5}), message(ts=10.5), message().replace("1000", "1e3"), message(page=1.5)]
+    assert logs.parse_logs(raw(spark, *bad)).count() == 0
+    odd = message(page={"during_time": 1.5, "item": {"price": 0}, "page_id": "say \\ 1.50"}).replace(": 0}", ":1.50}")
+    page = logs.parse_logs(raw(spark, odd)).first().page
+    assert (page.during_time, page["item"], page.page_id) == (None, '{"price":1.50}', "say \\ 1.50")
+
+
 def test_far_future_times_give_windows_and_null_search_times(spark):
     far = 17_724_096_000_000_000
     rows = spark.createDataFrame([("home", far), ("home", 5_000), ("good_detail", -1)], "page_id string, ts long")
