@@ -44,7 +44,7 @@ def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:
 
 
 def decimals_as_text(c: Column | str) -> Column:
-    """The JSON text with every number that has a point or an exponent as a marked string.
+    """The text of a JSON object or array with every number that has a point or an exponent as a marked string.
 
     Parsers read such numbers as doubles, which turns ``2.10`` into ``2.1`` and ``1e3`` into
     ``1000.0``; as strings they keep their digits.  Take the marks off with :func:`without_marks`.
@@ -53,7 +53,7 @@ def decimals_as_text(c: Column | str) -> Column:
     passed = rf'\G((?:{_STRING}|[^"0-9-]|{_INTEGER})*+)'
     marked = F.regexp_replace(text, passed + r"(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)", f'$1"{_MARK}$2{_MARK}"')
     # Few messages hold such a number; the others are not searched token by token.
-    return F.when(text.rlike(r"(?:^|[:,\[])[ \t\r\n]*+-?[0-9]++[.eE]"), marked).otherwise(text)
+    return F.when(text.rlike(r"[:,\[][ \t\r\n]*+-?[0-9]++[.eE]"), marked).otherwise(text)
 
 
 def is_marked(text: Column) -> Column:
