@@ -5,7 +5,7 @@
 only a single value that uses up the whole text gives 1 and 2.  That parser tolerates single
 quotes and raw control characters, which the strict ``try_parse_json`` does not; the latter in
 turn refuses objects that repeat a key, which are valid JSON, so texts it refuses are searched
-for what the former tolerates.
+for what the former tolerates.  Most texts hold neither character and need no strict parse.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def is_single_json(c: Column | str, parsed: Column | None = None) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     outside_strings = F.regexp_replace(text, r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"', "")
-    strict = (F.try_parse_json(text) if parsed is None else parsed).isNotNull() | ~outside_strings.rlike("[\"']")
+    strict = (~text.rlike(r"['\x00-\x1F]") | (F.try_parse_json(text) if parsed is None else parsed).isNotNull()
+              | ~outside_strings.rlike("[\"']"))
     return F.coalesce((alone == 1) & (followed == 2) & strict, F.lit(False))
 
 
@@ -63,4 +64,6 @@ def is_marked(text: Column) -> Column:
 
 def without_marks(text: Column) -> Column:
     """The literal digits of numbers that :func:`decimals_as_text` quoted, also inside nested JSON; other text as it is."""
-    return F.regexp_replace(text, f'"?{_MARK}"?', "")
+    for mark in (f'"{_MARK}"', f'"{_MARK}', f'{_MARK}"', _MARK):
+        text = F.replace(text, F.lit(mark), F.lit(""))
+    return text

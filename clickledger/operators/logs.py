@@ -8,6 +8,8 @@ schema; nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,8 @@ def _with_text_as(kind: T.DataType, schema: T.DataType) -> T.DataType:
 # Text fields are read as variants, which remember whether a value was a string.
 _PARSED_SCHEMA = _with_text_as(T.VariantType(), LOG_SCHEMA)
 
-LOG_COLUMNS = ["seq", "common", "start", "page", "displays", "actions", "error", "ts"]
+LOG_FIELDS = ("common", "start", "page", "displays", "actions", "error", "ts")
+PAGE_RECORD_FIELDS = ("common", "start", "page", "ts")  # what a page record is made of, and what makes a message valid
 
 # Milliseconds a first visit without a new-visitor claim is backdated by.
 ONE_DAY_MS = 86_400_000
@@ -78,30 +81,33 @@ def _valid_log(log: Column, value: Column) -> Column:
             & F.coalesce(log["page"].isNotNull() | log["start"].isNotNull(), F.lit(False)))
 
 
-def tag_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``seq, value`` messages with ``_valid`` and the parsed fields (null when invalid), and the columns to ``keep``.
+def tag_logs(raw: DataFrame, keep: tuple[str, ...] = (), fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """``seq, value`` messages with ``_valid`` and the parsed ``fields`` (null when invalid), and the columns to ``keep``.
+
+    Lists and maps that ``fields`` does not name are not built, which saves most of the work.
 
     The parsed record is unnested with a one-element ``inline``.  A later
     filter on ``_valid`` cannot be pushed below a generator, so each message
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
     """
-    parsed = raw.select("seq", "value", *keep, F.from_json(decimals_as_text("value"), _PARSED_SCHEMA).alias("_log"))
+    read = T.StructType([f for f in _PARSED_SCHEMA if f.name in (*PAGE_RECORD_FIELDS, *fields)])
+    parsed = raw.select("seq", "value", *keep, F.from_json(decimals_as_text("value"), read).alias("_log"))
     valid = _valid_log(F.col("_log"), F.col("value"))
-    record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in LOG_COLUMNS[1:]])
+    record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in fields])
     unnested = parsed.select("seq", "value", *keep, F.inline(F.array(record)))
     return unnested.select("seq", "value", *keep, "_valid",
-                           *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in LOG_COLUMNS[1:]])
+                           *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in fields])
 
 
-def parse_logs(raw: DataFrame) -> DataFrame:
+def parse_logs(raw: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
     """Valid log messages as typed nested columns, one row per message (replays included)."""
-    return tag_logs(raw).where("_valid").select(*LOG_COLUMNS)
+    return tag_logs(raw, fields=fields).where("_valid").select("seq", *fields)
 
 
 def dirty_logs(raw: DataFrame) -> DataFrame:
     """Messages that are not valid logs, unchanged: exactly the complement of ``parse_logs``."""
-    return tag_logs(raw).where(~F.col("_valid")).select("seq", "value")
+    return tag_logs(raw, fields=()).where(~F.col("_valid")).select("seq", "value")
 
 
 def collect_filter(raw: DataFrame) -> DataFrame:

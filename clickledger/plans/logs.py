@@ -6,6 +6,8 @@ collects data.  Columns are those the warehouse publishes for each output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,16 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, data_dir, APP_LOG)
 
 
-def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.parse_logs(raw_logs(spark, data_dir))
+def parsed_logs(spark: SparkSession, data_dir: str, fields: Sequence[str] = L.LOG_FIELDS) -> DataFrame:
+    return L.parse_logs(raw_logs(spark, data_dir), fields)
+
 
+def repaired_logs(spark: SparkSession, data_dir: str, grain: str = "ms", fields: Sequence[str] = L.PAGE_RECORD_FIELDS) -> DataFrame:
+    """Valid logs with these fields and the repaired flag.
 
-def repaired_logs(spark: SparkSession, data_dir: str, grain: str = "ms") -> DataFrame:
-    return L.repair_is_new(parsed_logs(spark, data_dir), grain)
+    The repair reads them twice, for each device's first message and for all, so they are parsed once and stored.
+    """
+    return L.repair_is_new(materialize(parsed_logs(spark, data_dir, fields), "parsed-logs"), grain)
 
 
 def pages(spark: SparkSession, data_dir: str, grain: str = "ms") -> DataFrame:
@@ -53,12 +59,12 @@ def log_collect_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_new_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-visitor claims repaired per device at millisecond grain."""
-    return L.is_new_repairs(repaired_logs(spark, data_dir, "ms"))
+    return L.is_new_repairs(repaired_logs(spark, data_dir, "ms", ("common", "ts")))
 
 
 def is_new_repair_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-visitor claims repaired per device at UTC+8 day grain."""
-    return L.is_new_repairs(repaired_logs(spark, data_dir, "day"))
+    return L.is_new_repairs(repaired_logs(spark, data_dir, "day", ("common", "ts")))
 
 
 def page_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +79,17 @@ def session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error objects alone: ``seq, error_code, msg``."""
-    return L.error_logs(parsed_logs(spark, data_dir))
+    return L.error_logs(parsed_logs(spark, data_dir, ("error",)))
 
 
 def error_logs_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error objects with device, app version, repaired flag and time."""
-    return L.error_logs(repaired_logs(spark, data_dir), with_context=True)
+    return L.error_logs(repaired_logs(spark, data_dir, fields=("common", "error", "ts")), with_context=True)
 
 
 def start_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """App start records alone."""
-    return L.start_logs(parsed_logs(spark, data_dir))
+    return L.start_logs(parsed_logs(spark, data_dir, ("start",)))
 
 
 def start_logs_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +99,12 @@ def start_logs_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per displayed item of a page record."""
-    return L.display_logs(repaired_logs(spark, data_dir))
+    return L.display_logs(repaired_logs(spark, data_dir, fields=(*L.PAGE_RECORD_FIELDS, "displays")))
 
 
 def action_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user action of a page record."""
-    return L.action_logs(repaired_logs(spark, data_dir))
+    return L.action_logs(repaired_logs(spark, data_dir, fields=(*L.PAGE_RECORD_FIELDS, "actions")))
 
 
 def log_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,4 +210,4 @@ def approx_keyword_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
 
 def device_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each device: devices that share users, directly or through others."""
-    return device_people(parsed_logs(spark, data_dir))
+    return device_people(parsed_logs(spark, data_dir, ("common",)))

@@ -123,7 +123,7 @@ def _events_and_devices(df: DataFrame, keys: list, count_name: str) -> DataFrame
 
 def error_counts_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """App errors per day, app version and error code, with affected devices."""
-    errs = L.error_logs(P.repaired_logs(spark, data_dir), with_context=True)
+    errs = L.error_logs(P.repaired_logs(spark, data_dir, fields=("common", "error", "ts")), with_context=True)
     return _events_and_devices(errs.select(_day(), "vc", "error_code", "mid"), ["day", "vc", "error_code"], "errors")
 
 
@@ -193,5 +193,5 @@ def sku_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed order with the buyer's last app visit before it."""
-    pages = L.page_logs(P.parsed_logs(spark, data_dir))
+    pages = L.page_logs(P.parsed_logs(spark, data_dir, L.PAGE_RECORD_FIELDS))
     return T.attributed_orders(T.header_versions(trade.changes(spark, data_dir)), pages)

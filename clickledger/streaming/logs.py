@@ -47,7 +47,7 @@ def read_routes(spark: SparkSession, target: str) -> DataFrame:
 
 def start_page_records(logs: DataFrame, target: str, checkpoint: str, grain: str = "ms", **trigger) -> StreamingQuery:
     """Append the page records of a stream of messages, with the new-visitor flag repaired, to Parquet files, each once."""
-    records = L.flat_records(L.parse_logs(logs))
+    records = L.flat_records(L.parse_logs(logs, L.PAGE_RECORD_FIELDS))
     pages = repair_is_new_stream(records, grain).where(~F.col("is_start")).select(*L.PAGE_LOG_COLUMNS)
     writer = pages.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     return start_stream(writer, pages, **trigger)
@@ -55,5 +55,5 @@ def start_page_records(logs: DataFrame, target: str, checkpoint: str, grain: str
 
 def keyword_window_stream(logs: DataFrame, size_ms: int = 10_000, watermark_ms: int = 5_000) -> DataFrame:
     """Occurrences of each search word per window over a stream of messages."""
-    pages = L.page_logs(L.parse_logs(logs))
+    pages = L.page_logs(L.parse_logs(logs, L.PAGE_RECORD_FIELDS))
     return TR.keyword_summary(K.extract_keywords(K.search_queries(pages)), size_ms, watermark_ms=watermark_ms)

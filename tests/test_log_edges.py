@@ -174,3 +174,9 @@ def test_log_split_routes(spark):
                           ("start", 2, 0)])
     payload = routed.where(F.col("route") == "page").first().payload
     assert '"last_page_id":null' in payload and '"is_new":"0"' in payload
+
+
+def test_repaired_logs_are_parsed_once(spark, sample_dir):
+    from clickledger.plans import logs as plans
+    plan = plans.page_logs(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan  # the repair reads stored records twice, not the messages
