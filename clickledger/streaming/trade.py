@@ -27,6 +27,7 @@ from clickledger.operators.trade import (
     REFUNDING,
     WIDE_COLUMNS,
 )
+from clickledger.streaming.visitors import start_stream
 
 
 def _table(changes: DataFrame, table: str, types, columns, extra) -> DataFrame:
@@ -83,10 +84,9 @@ def start_order_lines(raw_changes: DataFrame, dictionary: DataFrame, target: str
     ``delay_s`` is how much later than others a message may arrive and still count.  Read
     the result with ``spark.read.parquet(target)``, which skips files of unfinished batches.
     """
-    writer = (order_lines_stream(raw_changes, dictionary, delay_s=delay_s).writeStream.format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    lines = order_lines_stream(raw_changes, dictionary, delay_s=delay_s)
+    writer = lines.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    return start_stream(writer, lines, available_now, interval)
 
 
 def refunds_stream(raw_changes: DataFrame, dictionary: DataFrame, status: str = REFUNDING,

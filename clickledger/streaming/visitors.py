@@ -45,11 +45,17 @@ def start_stream(writer: DataStreamWriter, frame: DataFrame, available_now: bool
 
     With ``available_now`` it ends when it has read what is there.  State that expires by the
     clock would ask for further batches for ever, so such a run has none without data.
+
+    Every batch commits each partition's state, however little changed, so a new query gets no
+    more partitions than two per core, and a join keeps its state in one store, not in four.
     """
-    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    conf = frame.sparkSession.conf
+    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), 2 * frame.sparkSession.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+              "spark.sql.streaming.join.stateFormatVersion": "3", "spark.sql.shuffle.partitions": str(partitions)}
     if available_now:
         wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    conf = frame.sparkSession.conf
     before = {name: conf.get(name, None) for name in wanted}
     for name, value in wanted.items():
         conf.set(name, value)

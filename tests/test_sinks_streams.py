@@ -167,6 +167,25 @@ def test_expiry_timers_and_late_rows(spark, tmp_path):
     assert {r.key.mid for r in waiting.select("key").distinct().collect()} == {"end"}  # silent devices leave no state
 
 
+def test_state_lies_in_few_partitions(spark, tmp_path):
+    from clickledger.streaming import visitors as SV
+    schema = "seq long, mid string, vc string, ch string, ar string, is_new string, ts long"
+    rows = [(k, f"m{k}", "v", "c", "a", "0", k) for k in range(3000)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in/0")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        visits = SV.unique_visits_stream(spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*"))
+        writer = visits.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck")
+        SV.start_stream(writer, visits, available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3000
+    stores = [name for name in os.listdir(f"{tmp_path}/ck/state/0") if name.isdigit()]
+    assert len(stores) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
     """Page records of the sample written as files in arrival order, plus an
     optional later row of a device of its own that moves the watermark on."""
