@@ -14,6 +14,9 @@ where it stopped.
   session.  Rows are appended to a list; an event-time timer decides an entry once the
   watermark passes its deadline and removes what no decision needs any more.
 
+The first three deal devices to buckets and read and write a bucket's state as a whole: a call to
+the state store costs far more than a device's few values.  Bounces wait under their device.
+
 Start the queries with :func:`start_stream`, which chooses the state store they need.
 """
 
@@ -37,6 +40,7 @@ VISIT_SCHEMA = "seq long, mid string, vc string, ch string, ar string, is_new st
 VISIT_COLUMNS = ["seq", "mid", "vc", "ch", "ar", "is_new", "ts"]
 # Event times beyond the years 1 to 9999 count as their ends, so that no time is out of a timestamp's range.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+BUCKETS = 1024  # fixed: the stored state is filed under them
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -70,8 +74,12 @@ def event_time(ts_ms: Column) -> Column:
     return F.timestamp_millis(F.least(F.greatest(ts_ms, F.lit(FIRST_MS)), F.lit(LAST_MS)))
 
 
+def _bucketed(rows: DataFrame, *keys: str):
+    return rows.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(BUCKETS))).groupBy("_bucket")
+
+
 def _whole(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """A key's rows of one micro-batch, by ``seq``: they arrive in no particular order."""
+    """A bucket's rows of one micro-batch, by ``seq``: they arrive in no particular order."""
     return pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
 
 
@@ -82,21 +90,22 @@ class _NewVisitors(StatefulProcessor):
         self.unit, self.offset = (DAY_MS, offset_ms) if grain == "day" else (1, 0)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.anchor = handle.getValueState("anchor", "time long")
+        self.anchors = handle.getListState("anchors", "mid string, time long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        if not self.anchor.exists():
-            whole = _whole(rows)
-            first, ts, claim = whole[["seq", "ts", "is_new"]].iloc[0]
-            anchor = int(ts) if claim == "1" else int(ts) - DAY_MS
-            self.anchor.update(((anchor + self.offset) // self.unit if anchor >= -2**63 else None,))
-            rows = [whole]
-        anchor = self.anchor.get()[0]
-        for frame in rows:
-            differs = np.array([(t + self.offset) // self.unit != anchor for t in frame["ts"].tolist()], bool)
-            false_claim = (frame["is_new"] == "1") & differs & (frame["seq"] != first)
-            yield frame.assign(is_new=frame["is_new"].mask(false_claim, "0"))
+        whole = _whole(rows)
+        anchors = dict(self.anchors.get()) if self.anchors.exists() else {}
+        firsts = whole[~whole["mid"].isin(anchors)].drop_duplicates("mid")
+        new = []
+        for mid, ts, claim in zip(firsts["mid"], firsts["ts"].tolist(), firsts["is_new"]):
+            anchor = ts if claim == "1" else ts - DAY_MS
+            new.append((mid, (anchor + self.offset) // self.unit if anchor >= -2**63 else None))
+        if new:
+            self.anchors.appendList(new)
+            anchors.update(new)
+        differs = np.array([(t + self.offset) // self.unit != anchors[m] for m, t in zip(whole["mid"], whole["ts"].tolist())], bool)
+        false_claim = (whole["is_new"] == "1") & differs & ~whole.index.isin(firsts.index)
+        yield whole.assign(is_new=whole["is_new"].mask(false_claim, "0"))
 
     def close(self) -> None:
         pass
@@ -107,24 +116,34 @@ def repair_is_new_stream(logs: DataFrame, grain: str = "ms", offset_ms: int = LO
 
     All records of a device must pass here, app starts included, as its first one sets the anchor.
     """
-    return logs.groupBy("mid").transformWithStateInPandas(_NewVisitors(grain, offset_ms), logs.schema, "Append", "None")
+    return _bucketed(logs, "mid").transformWithStateInPandas(_NewVisitors(grain, offset_ms), logs.schema, "Append", "None")
 
 
 class _Changes(StatefulProcessor):
-    """Keeps rows whose ``value`` differs from the key's row before; a first row always counts."""
+    """Keeps rows whose ``value`` differs from the row before with the same ``keys``; a first row always counts.
+
+    Values carry the time of their writing; expired ones are dropped when their bucket is next read.
+    """
 
-    def __init__(self, columns: list[str], ttl_ms: int | None):
-        self.columns, self.ttl_ms = columns, ttl_ms
+    def __init__(self, keys: list[str], columns: list[str], ttl_ms: int | None):
+        self.keys, self.columns, self.ttl_ms = keys, columns, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "value long", self.ttl_ms)
+        schema = ", ".join(f"{k} string" for k in self.keys)
+        self.last = handle.getListState("last", f"{schema}, value long, written long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         whole = _whole(rows)
+        now = timerValues.getCurrentProcessingTimeInMs() if self.ttl_ms else 0
+        held = self.last.get() if self.last.exists() else ()
+        last = {tuple(k): (value, written) for *k, value, written in held if not self.ttl_ms or now < written + self.ttl_ms}
         values = whole["value"].astype(object).where(whole["value"].notna(), None).tolist()
-        before = [self.last.get()[0] if self.last.exists() else "none", *values[:-1]]
-        self.last.update((None if values[-1] is None else int(values[-1]),))
-        yield whole.loc[[a != b for a, b in zip(values, before)], self.columns]
+        changed = []
+        for k, value in zip(zip(*(whole[c] for c in self.keys)), values):
+            changed.append(k not in last or last[k][0] != value)
+            last[k] = (None if value is None else int(value), now)
+        self.last.put([(*k, *state) for k, state in last.items()])
+        yield whole.loc[changed, self.columns]
 
     def close(self) -> None:
         pass
@@ -132,7 +151,7 @@ class _Changes(StatefulProcessor):
 
 def _changes(rows: DataFrame, keys: list[str], columns: list[str], ttl_ms: int | None) -> DataFrame:
     schema = T.StructType([rows.schema[c] for c in columns])
-    return rows.groupBy(*keys).transformWithStateInPandas(_Changes(columns, ttl_ms), schema, "Append", "ProcessingTime" if ttl_ms else "None")
+    return _bucketed(rows, *keys).transformWithStateInPandas(_Changes(keys, columns, ttl_ms), schema, "Append", "ProcessingTime" if ttl_ms else "None")
 
 
 def unique_visits_stream(entries: DataFrame, ttl_ms: int | None = DAY_MS) -> DataFrame:

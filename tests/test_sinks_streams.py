@@ -186,6 +186,18 @@ def test_state_lies_in_few_partitions(spark, tmp_path):
     assert len(stores) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_devices_share_state(spark, tmp_path):
+    from clickledger.streaming import visitors as SV
+    schema = "seq long, mid string, vc string, ch string, ar string, is_new string, ts long"
+    spark.createDataFrame([(k, f"m{k}", "v", "c", "a", "0", k) for k in range(3000)], schema).write.parquet(f"{tmp_path}/in/0")
+    visits = SV.unique_visits_stream(spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*"))
+    writer = visits.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck")
+    SV.start_stream(writer, visits, available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3000
+    held = spark.read.format("statestore").option("stateVarName", "last").load(f"{tmp_path}/ck")
+    assert held.select("key").distinct().count() <= 1024
+
+
 def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
     """Page records of the sample written as files in arrival order, plus an
     optional later row of a device of its own that moves the watermark on."""
