@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.functions.calendar import LOCAL_OFFSET_MS, local_day
-from clickledger.functions.jsontext import decimals_as_text, is_json_object, is_marked, is_single_json, without_marks
+from clickledger.functions.jsontext import decimals_as_text, has_marks, is_json_object, is_marked, is_single_json, without_marks
 
 _S = T.StringType()
 _L = T.LongType()
@@ -60,16 +60,16 @@ PAGE_RECORD_FIELDS = ("common", "start", "page", "ts")  # what a page record is
 ONE_DAY_MS = 86_400_000
 
 
-def _as_text(parsed: Column, schema: T.DataType) -> Column:
-    """Cast the variants of a parsed field to the strings that ``schema`` declares."""
+def _literal(value: Column, schema: T.DataType) -> Column:
+    """``value``, of the type ``schema``, with its texts freed of the marks of quoted decimals."""
     if isinstance(schema, T.StructType):
-        fields = [_as_text(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]
-        return F.when(parsed.isNotNull(), F.struct(*fields))
+        fields = [_literal(value[f.name], f.dataType).alias(f.name) for f in schema.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(schema, T.ArrayType):
-        return F.transform(parsed, lambda x: _as_text(x, schema.elementType))
+        return F.transform(value, lambda x: _literal(x, schema.elementType))
     if isinstance(schema, T.MapType):
-        return F.transform_values(parsed, lambda _, v: without_marks(v.cast("string")))
-    return without_marks(parsed.cast("string")) if isinstance(schema, T.StringType) else parsed
+        return F.transform_values(value, lambda _, v: without_marks(v))
+    return without_marks(value) if isinstance(schema, T.StringType) else value
 
 
 def _valid_log(log: Column, value: Column) -> Column:
@@ -90,14 +90,23 @@ def tag_logs(raw: DataFrame, keep: tuple[str, ...] = (), fields: Sequence[str] =
     filter on ``_valid`` cannot be pushed below a generator, so each message
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
+
+    Few messages have quoted decimals, and only these have their marks removed, text by text.  That
+    long expression is the body of a function over a one-element array, as it would otherwise make
+    the code generated for every message too large for the JVM to compile.
     """
     read = T.StructType([f for f in _PARSED_SCHEMA if f.name in (*PAGE_RECORD_FIELDS, *fields)])
-    parsed = raw.select("seq", "value", *keep, F.from_json(decimals_as_text("value"), read).alias("_log"))
-    valid = _valid_log(F.col("_log"), F.col("value"))
-    record = F.struct(valid.alias("_valid"), *[_as_text(F.col(f"_log.{c}"), LOG_SCHEMA[c].dataType).alias(c) for c in fields])
-    unnested = parsed.select("seq", "value", *keep, F.inline(F.array(record)))
-    return unnested.select("seq", "value", *keep, "_valid",
-                           *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in fields])
+    texts = raw.select("seq", "value", *keep, decimals_as_text("value").alias("_text"))
+    parsed = texts.select("seq", "value", *keep, has_marks("_text").alias("_marked"), F.from_json("_text", read).alias("_log"))
+    valid = _valid_log(F.col("_log"), F.col("value")).alias("_valid")
+    if not fields:
+        return parsed.select("seq", "value", *keep, F.inline(F.array(F.struct(valid))))
+    record = T.StructType([LOG_SCHEMA[c] for c in fields])
+    whole = F.struct(*[F.col(f"_log.{c}").cast(LOG_SCHEMA[c].dataType).alias(c) for c in fields]).alias("_record")
+    unnested = parsed.select("seq", "value", *keep, "_marked", F.inline(F.array(F.struct(valid, whole))))
+    literal = F.when(F.col("_marked"), F.transform(F.array("_record"), lambda r: _literal(r, record))[0]).otherwise(F.col("_record"))
+    return (unnested.select("seq", "value", *keep, "_valid", F.when(F.col("_valid"), literal).alias("_record"))
+            .select("seq", "value", *keep, "_valid", *[F.col(f"_record.{c}").alias(c) for c in fields]))
 
 
 def parse_logs(raw: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:

@@ -89,3 +89,10 @@ def test_existing_dimension_tables_keep_their_columns(spark, tmp_path):
     log.append(routed, specs(["id", "a", "b"]), 0)
     log.append(routed.limit(0), specs(["id", "a"]), 1)
     assert [tuple(r) for r in log.table("dim_x").collect()] == [("7", "1", "2")]
+
+
+def test_generated_parse_is_small_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes for good, which slows down every message."""
+    page_records = logs.parse_logs(raw(spark, message()), logs.PAGE_RECORD_FIELDS)
+    stages = page_records._jdf.queryExecution().debug().codegenToSeq()
+    assert stages.size() and all(stages.apply(k)._3().maxMethodCodeSize() <= 8000 for k in range(stages.size()))
