@@ -57,11 +57,6 @@ def decimals_as_text(c: Column | str) -> Column:
     return F.when(text.rlike(r"[:,\[][ \t\r\n]*+-?[0-9]++[.eE]"), marked).otherwise(text)
 
 
-def has_marks(c: Column | str) -> Column:
-    """Whether :func:`decimals_as_text` may have quoted a number in this text."""
-    return _col(c).contains(_MARK)
-
-
 def is_marked(text: Column) -> Column:
     """Whether a parsed text was a number that :func:`decimals_as_text` quoted."""
     return text.startswith(_MARK)

@@ -9,13 +9,15 @@ schema; nothing is inferred.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.functions.calendar import LOCAL_OFFSET_MS, local_day
-from clickledger.functions.jsontext import decimals_as_text, has_marks, is_json_object, is_marked, is_single_json, without_marks
+from clickledger.functions.jsontext import decimals_as_text, is_json_object, is_marked, is_single_json, without_marks
 
 _S = T.StringType()
 _L = T.LongType()
@@ -52,6 +54,10 @@ def _with_text_as(kind: T.DataType, schema: T.DataType) -> T.DataType:
 
 # Text fields are read as variants, which remember whether a value was a string.
 _PARSED_SCHEMA = _with_text_as(T.VariantType(), LOG_SCHEMA)
+_OTHER_THAN_MID = T.StructType([T.StructField(f, _S) for f in COMMON_FIELDS if f != "mid"])
+_MID_AS_VARIANT = T.StructField("common", T.StructType([T.StructField(f, T.VariantType() if f == "mid" else _S) for f in COMMON_FIELDS]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+_END = "\uE001"  # a private-use character: the only field of the item after a message
 
 LOG_FIELDS = ("common", "start", "page", "displays", "actions", "error", "ts")
 PAGE_RECORD_FIELDS = ("common", "start", "page", "ts")  # what a page record is made of, and what makes a message valid
@@ -72,13 +78,41 @@ def _literal(value: Column, schema: T.DataType) -> Column:
     return without_marks(value) if isinstance(schema, T.StringType) else value
 
 
-def _valid_log(log: Column, value: Column) -> Column:
-    """A valid log: one JSON object, a string ``common.mid``, an integer ``ts``,
-    and an object ``page`` or ``start``."""
-    return (is_json_object(value)
-            & F.coalesce((F.schema_of_variant(log["common"]["mid"]) == "STRING") & ~is_marked(log["common"]["mid"].cast("string")), F.lit(False))
-            & F.coalesce(log["ts"].isNotNull(), F.lit(False))
-            & F.coalesce(log["page"].isNotNull() | log["start"].isNotNull(), F.lit(False)))
+def _changes_when_read(value: Column, schema: T.DataType) -> Column:
+    """Whether a text of ``value`` looks like a decimal, an object or a list, which a string field may not hold literally."""
+    if isinstance(schema, T.StructType):
+        return reduce(or_, [_changes_when_read(value[f.name], f.dataType) for f in schema.fields], F.lit(False))
+    if isinstance(schema, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _changes_when_read(x, schema.elementType)), F.lit(False))
+    if isinstance(schema, T.MapType):
+        return F.coalesce(F.exists(F.map_values(value), lambda v: _changes_when_read(v, schema.valueType)), F.lit(False))
+    return F.coalesce(value.rlike(r"^(?:[\"{\[]|-?[0-9]+\.)"), F.lit(False)) if isinstance(schema, T.StringType) else F.lit(False)
+
+
+def _has_log_fields(log: Column) -> Column:
+    """What a valid log must have: a string ``common.mid``, an integer ``ts``, and an object ``page`` or ``start``."""
+    return (F.coalesce(F.schema_of_variant(log["common"]["mid"]) == "STRING", F.lit(False))
+            & log["ts"].isNotNull() & (log["page"].isNotNull() | log["start"].isNotNull()))
+
+
+def _read_exactly(value: Column, fields: Sequence[str]) -> Column:
+    """``_valid`` and ``_record`` of any message: text fields keep the digits of numbers, and JSON is checked strictly.
+
+    Each step is a function over a one-element array, so that it is computed once, and only for the messages that need it.
+    """
+    read = T.StructType([f for f in _PARSED_SCHEMA if f.name in (*PAGE_RECORD_FIELDS, *fields)])
+
+    def tagged(log: Column) -> Column:
+        valid = is_json_object(value) & _has_log_fields(log) & F.coalesce(~is_marked(log["common"]["mid"].cast("string")), F.lit(False))
+        return F.struct(valid.alias("_valid"), _record(log, fields, literal=True).alias("_record"))
+
+    return F.transform(F.transform(F.array(value), lambda text: F.from_json(decimals_as_text(text), read)), tagged)[0]
+
+
+def _record(log: Column, fields: Sequence[str], literal: bool = False) -> Column:
+    """The ``fields`` of a parsed message with the declared types."""
+    typed = [(log[c].cast(LOG_SCHEMA[c].dataType), c) for c in fields]
+    return F.struct(*[(_literal(v, LOG_SCHEMA[c].dataType) if literal else v).alias(c) for v, c in typed])
 
 
 def tag_logs(raw: DataFrame, keep: tuple[str, ...] = (), fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
@@ -86,27 +120,34 @@ def tag_logs(raw: DataFrame, keep: tuple[str, ...] = (), fields: Sequence[str] =
 
     Lists and maps that ``fields`` does not name are not built, which saves most of the work.
 
+    A strict parser reads every message once, as the first of two items in a list.  The second item
+    is found only if nothing follows the message's object.  The parser tells which messages it could
+    not read as declared; these, and the few with a text that it may have changed, such as the number
+    ``2.10``, are read again by :func:`_read_exactly`, which takes several times as long.
+
     The parsed record is unnested with a one-element ``inline``.  A later
     filter on ``_valid`` cannot be pushed below a generator, so each message
     is parsed exactly once; pushed below a plain projection, the filter would
     repeat the JSON parsing for every field it reads.
-
-    Few messages have quoted decimals, and only these have their marks removed, text by text.  That
-    long expression is the body of a function over a one-element array, as it would otherwise make
-    the code generated for every message too large for the JVM to compile.
     """
-    read = T.StructType([f for f in _PARSED_SCHEMA if f.name in (*PAGE_RECORD_FIELDS, *fields)])
-    texts = raw.select("seq", "value", *keep, decimals_as_text("value").alias("_text"))
-    parsed = texts.select("seq", "value", *keep, has_marks("_text").alias("_marked"), F.from_json("_text", read).alias("_log"))
-    valid = _valid_log(F.col("_log"), F.col("value")).alias("_valid")
-    if not fields:
-        return parsed.select("seq", "value", *keep, F.inline(F.array(F.struct(valid))))
-    record = T.StructType([LOG_SCHEMA[c] for c in fields])
-    whole = F.struct(*[F.col(f"_log.{c}").cast(LOG_SCHEMA[c].dataType).alias(c) for c in fields]).alias("_record")
-    unnested = parsed.select("seq", "value", *keep, "_marked", F.inline(F.array(F.struct(valid, whole))))
-    literal = F.when(F.col("_marked"), F.transform(F.array("_record"), lambda r: _literal(r, record))[0]).otherwise(F.col("_record"))
-    return (unnested.select("seq", "value", *keep, "_valid", F.when(F.col("_valid"), literal).alias("_record"))
-            .select("seq", "value", *keep, "_valid", *[F.col(f"_record.{c}").alias(c) for c in fields]))
+    value = F.col("value")
+    item = T.StructType([*(_MID_AS_VARIANT if f.name == "common" else f for f in LOG_SCHEMA if f.name in (*PAGE_RECORD_FIELDS, *fields)),
+                         T.StructField(_END, _L)])
+    read = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField("unread", _S)])
+    items = F.from_json(F.concat(F.lit('{"items":['), value, F.lit(f',{{"{_END}":0}}]}}')), read, _STRICT)
+    parsed = raw.select("seq", "value", *keep, items.alias("_read"))
+    parts = parsed.select("seq", "value", *keep, F.get("_read.items", F.lit(0)).alias("_log"), F.col("_read.unread").isNotNull().alias("_unread"),
+                          ((F.size("_read.items") == 2) & F.get("_read.items", F.lit(1))[_END].isNotNull()).alias("_alone"))
+    log = F.col("_log")
+    again = F.col("_unread") | reduce(or_, [value.contains(end) for end in (_END, r"\uE001", r"\ue001")])
+    for c in fields:
+        again = again | _changes_when_read(log[c], _OTHER_THAN_MID if c == "common" else LOG_SCHEMA[c].dataType)
+    checked = parts.select("seq", "value", *keep, "_log", "_alone", again.alias("_again"))
+    valid = F.coalesce(F.col("_alone") & _has_log_fields(log), F.lit(False))
+    tagged = F.when(F.col("_again"), _read_exactly(value, fields)).otherwise(
+        F.struct(valid.alias("_valid"), _record(log, fields).alias("_record")))
+    return (checked.select("seq", "value", *keep, F.inline(F.array(tagged)))
+            .select("seq", "value", *keep, "_valid", *[F.when(F.col("_valid"), F.col(f"_record.{c}")).alias(c) for c in fields]))
 
 
 def parse_logs(raw: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:

@@ -96,3 +96,26 @@ def test_generated_parse_is_small_enough_to_be_compiled(spark):
     page_records = logs.parse_logs(raw(spark, message()), logs.PAGE_RECORD_FIELDS)
     stages = page_records._jdf.queryExecution().debug().codegenToSeq()
     assert stages.size() and all(stages.apply(k)._3().maxMethodCodeSize() <= 8000 for k in range(stages.size()))
+
+
+def test_ordinary_messages_are_read_once(spark, monkeypatch):
+    """The second, slower reading is left to messages with decimals, nested texts or faults."""
+    monkeypatch.setattr(logs, "_read_exactly", lambda value, fields: F.lit(None))
+    page = message(page={"item": "手机 14.1"}, displays=[{"order": 1, "item": "20"}], actions=[{"ts": 7}], error={"msg": "it's"})
+    assert [r.seq for r in logs.parse_logs(raw(spark, page, message(page=None, start={"entry": "icon"}))).collect()] == [1, 2]
+
+
+def test_text_after_a_message_is_found_whatever_it_holds(spark):
+    """Some tails would close the list that a message is read in, or imitate the item after it."""
+    end = chr(0xE001)
+    tails = [" x", ",{}", "]}", '],"items":[1', f',{{"{end}":0}}]}}', ',{"\\uE001":0}]} x', ',{"\\ue001":0}]}', '],"items":[{},{"\\ue001":0}]}']
+    assert logs.dirty_logs(raw(spark, *[message() + tail for tail in tails])).count() == len(tails)
+    escaped = message(page={"item": end})
+    marked = logs.parse_logs(raw(spark, escaped, escaped.replace("\\ue001", end) + " \n"))
+    assert [r.page["item"] for r in marked.collect()] == [end, end]
+
+
+def test_long_integers_in_text_fields_keep_their_digits(spark):
+    digits = 10**45 + 1
+    row = logs.parse_logs(raw(spark, message(common={"mid": "m", "uid": digits}, error={"code": digits}))).first()
+    assert (row.common.uid, row.error["code"]) == (str(digits), str(digits))
