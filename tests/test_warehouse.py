@@ -27,6 +27,13 @@ def test_outputs_read_back_equal_the_jobs(spark, folder, request, tmp_path):
         assert oracle.spark_rows(outputs[name], drop=WRITE_TIME.get(name, ())) == oracle.spark_rows(want, drop=WRITE_TIME.get(name, ())), name
 
 
+def test_records_that_later_outputs_read_are_parsed_once(spark, tmp_path):
+    """Page records are written as JSON text, and the visits, bounces and summaries are taken from them."""
+    outputs = warehouse.write_log_outputs(helpers.topic(spark, [(1, helpers.page("m1", 5))]), str(tmp_path))
+    files = outputs["page_logs"].inputFiles()
+    assert outputs["page_logs"].count() == 1 and files and all(f.endswith(".parquet") for f in files)
+
+
 def test_a_second_build_reports_the_same(spark, sample_dir, tmp_path):
     builds = [warehouse.build_warehouse(spark, sample_dir, str(tmp_path)) for _ in range(2)]
     first, second = (sorted(map(tuple, spark.read.parquet(f"{b}/report").collect())) for b in builds)
