@@ -14,15 +14,17 @@ where it stopped.
   session.  Rows are appended to a list; an event-time timer decides an entry once the
   watermark passes its deadline and removes what no decision needs any more.
 
-The first three deal devices to buckets and read and write a bucket's state as a whole: a call to
-the state store costs far more than a device's few values.  Bounces wait under their device.
+All deal devices to buckets and read and write a bucket's state as a whole: a call to the state
+store costs far more than a device's few values.
 
 Start the queries with :func:`start_stream`, which chooses the state store they need.
 """
 
 from __future__ import annotations
 
+import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -168,8 +170,7 @@ def first_page_views_stream(pages: DataFrame, ids=("home", "good_detail"), ttl_m
     return kept.withColumn("day", day)
 
 
-_BUFFER = ["seq", "ts", "entry", "vc", "ch", "ar", "is_new"]
-_BUFFER_SCHEMA = "seq long, ts long, entry boolean, vc string, ch string, ar string, is_new string"
+_PAGE_VIEW = "seq long, ts long, entry struct<vc: string, ch: string, ar: string, is_new: string>"
 
 
 def decide_bounces(times: list[int], entries: list[bool], watermark: int, within_ms: int) -> tuple[list[int], int]:
@@ -185,38 +186,48 @@ def decide_bounces(times: list[int], entries: list[bool], watermark: int, within
 
 
 class _Bounces(StatefulProcessor):
-    """Works on rows, as pandas cannot hold event times after the year 2262."""
+    """Works on rows, as pandas cannot hold event times after the year 2262.
+
+    A page view is one JSON text, since each column of a row takes its time on the way to Python.
+    What a micro-batch brings of a device is one item of its bucket's list.
+    """
 
     def __init__(self, within_ms: int):
         self.within_ms = within_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", _BUFFER_SCHEMA)
+        self.waiting = handle.getListState("waiting", "mid string, views array<string>")
 
-    def _wake(self, held: list[tuple]) -> None:
-        """Timers at the first deadline and at the last, when nothing of these rows is needed any more."""
-        times = [row[1] for row in held]
-        for time in {min(times), max(times)}:
-            self.handle.registerTimer(min(max(time, FIRST_MS), LAST_MS) + self.within_ms)
+    def _wake(self, time: int) -> None:
+        self.handle.registerTimer(min(max(time, FIRST_MS), LAST_MS) + self.within_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [tuple(row[c] for c in _BUFFER) for row in rows]
-        self.waiting.appendList(new)
-        self._wake(new)
+        new, first = defaultdict(list), LAST_MS
+        for row in rows:
+            new[row["mid"]].append(row["view"])
+            first = min(first, json.loads(row["view"])["ts"])
+        self.waiting.appendList(list(new.items()))
+        self._wake(first)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        held = sorted((tuple(r) for r in self.waiting.get()), key=lambda r: (r[1], r[0])) if self.waiting.exists() else []
-        bounced, due = decide_bounces([r[1] for r in held], [r[2] for r in held], timerValues.getCurrentWatermarkInMs(), self.within_ms)
-        if due == len(held):
+        held, rest, next_time = defaultdict(list), [], LAST_MS
+        for mid, views in self.waiting.get() if self.waiting.exists() else ():
+            held[mid].extend((json.loads(view), view) for view in views)
+        for mid, views in held.items():
+            views.sort(key=lambda v: (v[0]["ts"], v[0]["seq"]))
+            bounced, due = decide_bounces([v["ts"] for v, _ in views], [v.get("entry") is not None for v, _ in views],
+                                          timerValues.getCurrentWatermarkInMs(), self.within_ms)
+            yield from (Row(mid=mid, view=views[k][1]) for k in bounced)
+            if due < len(views):
+                rest.append((mid, [view for _, view in views[due:]]))
+                next_time = min(next_time, views[due][0]["ts"])
+        if rest:
+            self.waiting.put(rest)
+            self._wake(next_time)
+        else:
             self.waiting.clear()
-        elif due:
-            self.waiting.put(held[due:])
-            self._wake(held[due:])
-        for k in bounced:
-            seq, ts, _, vc, ch, ar, is_new = held[k]
-            yield Row(seq=seq, mid=key[0], vc=vc, ch=ch, ar=ar, is_new=is_new, ts=ts)
 
     def close(self) -> None:
         pass
@@ -228,9 +239,11 @@ def bounces_stream(pages: DataFrame, within_ms: int = 10_000, delay_ms: int = 0)
     ``delay_ms`` is how much earlier than the latest ``ts`` a row may be and still count; rows
     beyond it are dropped, and :func:`late_rows` tells how many.  Every other decision equals the batch rule.
     """
+    entry = F.when(F.col("last_page_id").isNull(), F.struct("vc", "ch", "ar", "is_new"))
     timed = (pages.withColumn("_et", event_time(F.col("ts"))).withWatermark("_et", f"{delay_ms} milliseconds")
-             .select("mid", "_et", "seq", "ts", F.col("last_page_id").isNull().alias("entry"), "vc", "ch", "ar", "is_new"))
-    return timed.groupBy("mid").transformWithState(_Bounces(within_ms), VISIT_SCHEMA, "Append", "EventTime")
+             .select("_et", "mid", F.to_json(F.struct("seq", "ts", entry.alias("entry"))).alias("view")))
+    bounced = _bucketed(timed, "mid").transformWithState(_Bounces(within_ms), "mid string, view string", "Append", "EventTime")
+    return bounced.withColumn("view", F.from_json("view", _PAGE_VIEW)).select("view.seq", "mid", "view.entry.*", "view.ts")
 
 
 def late_rows(query: StreamingQuery) -> int:

@@ -164,7 +164,7 @@ def test_expiry_timers_and_late_rows(spark, tmp_path):
     query, bounced = run("bounced", SV.bounces_stream(feed()))
     assert bounced == {1, 4} and SV.late_rows(query) == 2
     waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/bounced-ck")
-    assert {r.key.mid for r in waiting.select("key").distinct().collect()} == {"end"}  # silent devices leave no state
+    assert {r.mid for r in waiting.select("list_element.mid").distinct().collect()} == {"end"}  # silent devices leave no state
 
 
 def test_state_lies_in_few_partitions(spark, tmp_path):
@@ -198,6 +198,25 @@ def test_devices_share_state(spark, tmp_path):
     assert held.select("key").distinct().count() <= 1024
 
 
+def test_waiting_pages_share_state(spark, tmp_path):
+    from clickledger.streaming import visitors as SV
+    schema = "seq long, mid string, vc string, ch string, ar string, is_new string, ts long, last_page_id string"
+    odd = '2.10 "\u00e9\\ \n'
+    rows = [(k, f"m{k}", odd, "", None, "0", 1_000_000 + k, None) for k in range(3000)]
+    end = [(3000 + k, "end", None, None, None, None, 9_000_000 + k, "home") for k in range(2)]
+    feed = spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*")
+    for k, part in enumerate((rows, end[:1], end[1:])):
+        spark.createDataFrame(part, schema).write.parquet(f"{tmp_path}/in/{k}")
+        bounces = SV.bounces_stream(feed)
+        writer = bounces.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck")
+        SV.start_stream(writer, bounces, available_now=True).awaitTermination()
+        if k == 0:
+            waiting = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{tmp_path}/ck")
+            assert waiting.select("key").distinct().count() <= 1024
+            assert waiting.select("list_element.mid").distinct().count() == 3000
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()} == {row[:7] for row in rows}
+
+
 def _page_feed(spark, sample_dir, folder, parts=2, sentinel_ts=None):
     """Page records of the sample written as files in arrival order, plus an
     optional later row of a device of its own that moves the watermark on."""
