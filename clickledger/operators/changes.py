@@ -10,6 +10,8 @@ decimal; ``from_json`` into a string map would go through a double).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.jsontext import is_json_object
 
 CHANGE_COLUMNS = ["seq", "database", "table_name", "type", "data", "old", "ts"]
+_END = "\uE001"  # a private-use character: the item after a message
 UPSERT_TYPES = ("insert", "update", "bootstrap-insert")
 
 
@@ -33,9 +36,13 @@ def tag_changes(raw: DataFrame) -> DataFrame:
 
     Valid means one JSON object with string ``table`` and ``type``.
     """
-    v = F.try_parse_json(F.col("value"))
-    tagged = raw.select("seq", "value", v.alias("_v"))
-    valid = is_json_object(F.col("value"), F.col("_v")) & _is_string(F.col("_v"), "$.table") & _is_string(F.col("_v"), "$.type")
+    value = F.col("value")
+    # One strict parse, as the first of two items: the second is found there only if nothing else follows the message.
+    items = raw.select("seq", "value", F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]'))).alias("_items"))
+    tagged = items.select("seq", "value", _get(F.col("_items"), "$[0]", "variant").alias("_v"), _get(F.col("_items"), "$[1]", "string").alias("_next"))
+    holds_end = reduce(or_, [value.contains(end) for end in (_END, r"\uE001", r"\ue001")])
+    alone = (F.col("_next") == _END) & (~holds_end | is_json_object(value))
+    valid = alone & _is_string(F.col("_v"), "$.table") & _is_string(F.col("_v"), "$.type")
     record = F.struct(
         F.coalesce(valid, F.lit(False)).alias("_valid"),
         _get(F.col("_v"), "$.database", "string").alias("database"),
@@ -46,8 +53,9 @@ def tag_changes(raw: DataFrame) -> DataFrame:
         _get(F.col("_v"), "$.ts", "string").alias("ts"),
         _get(F.col("_v"), "$.xid", "string").alias("xid"))
     # A one-element inline keeps filters on these fields from being pushed
-    # below the parse, which would repeat it for every field read.
-    return tagged.select("seq", "value", F.inline(F.array(record)))
+    # below the parse, which would repeat it for every field read.  Generators
+    # interpret their input, so the record is computed before, as compiled code.
+    return tagged.select("seq", "value", record.alias("_record")).select("seq", "value", F.inline(F.array("_record")))
 
 
 def parse_changes(raw: DataFrame) -> DataFrame:

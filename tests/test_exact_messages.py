@@ -119,3 +119,13 @@ def test_long_integers_in_text_fields_keep_their_digits(spark):
     digits = 10**45 + 1
     row = logs.parse_logs(raw(spark, message(common={"mid": "m", "uid": digits}, error={"code": digits}))).first()
     assert (row.common.uid, row.error["code"]) == (str(digits), str(digits))
+
+
+def test_a_change_message_is_alone(spark):
+    from clickledger.operators.changes import parse_changes
+    change = '{"table":"t","type":"insert","data":{"id":7}}'
+    end = "\uE001"  # what the parser itself puts after a message
+    good = [change, f" {change} \n", change[:-1] + f',"note":"{end}"}}', change[:-1] + ',"note":"it\'s"}']
+    bad = [change + rest for rest in (" x", ",1", "]", f',"{end}"]', ',"\\ue001"]', f',"{end}"', "],[1", "] junk", change)] + [f"[{change}]", None]
+    messages = spark.createDataFrame(list(enumerate(good + bad)), "seq long, value string")
+    assert {(r.seq, r.data["id"]) for r in parse_changes(messages).collect()} == {(k, "7") for k in range(len(good))}
